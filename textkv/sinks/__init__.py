@@ -1,0 +1,7 @@
+"""Sinks: plain text, one directory per key, one named file per key, per-row actions."""
+
+from textkv.sinks.named_files import read_manifest, read_named_files, write_named_files
+from textkv.sinks.text import foreach_rows, read_key_dirs, read_lines, write_key_dirs, write_lines
+
+__all__ = ["foreach_rows", "read_key_dirs", "read_lines", "read_manifest", "read_named_files",
+           "write_key_dirs", "write_lines", "write_named_files"]
