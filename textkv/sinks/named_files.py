@@ -218,10 +218,11 @@ def output_exists(root: str) -> bool:
     return len(fs.get_file_info(pafs.FileSelector(path, recursive=False))) > 0
 
 
-def refuse_nulls(df: DataFrame, key: str, value: str) -> DataFrame:
+def refuse_nulls(df: DataFrame, key: str, value: str, keep: list[str] | None = None) -> DataFrame:
     """Fail the job on a null key or value instead of writing it."""
     bad = F.col(key).isNull() | F.col(value).isNull()
     return df.select(
+        *(keep or []),
         F.when(bad, F.raise_error(F.lit("keyed write refuses null keys and values")))
         .otherwise(F.col(key)).alias(key), F.col(value))
 
@@ -262,7 +263,8 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
                       prefix: str = "", naming: str = "{key}-{uid}",
                       extension: str | None = None, header: str | None = None,
                       footer: str | None = None, shard_template: str | None = None,
-                      mode: str = "error", num_partitions: int | None = None) -> DataFrame:
+                      mode: str = "error", num_partitions: int | None = None,
+                      names: str | None = None) -> DataFrame:
     """Write one file per distinct ``key`` under ``root`` and return this write's manifest.
 
     Names are ``prefix + naming + ext`` with ``{key}`` percent-encoded and
@@ -271,7 +273,9 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
     order.  ``header``/``footer``: optional first and last line of every file
     (None omits it, "" writes an empty line).  ``mode``: "error" (default)
     refuses an existing output, "overwrite" replaces the files of earlier
-    writes recorded in its manifest, "append" adds files.
+    writes recorded in its manifest, "append" adds files.  ``names`` names a
+    column of ``df`` that holds each row's file name relative to ``root``
+    instead (one name per key).
     """
     if mode not in ("error", "errorifexists", "overwrite", "append"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -281,12 +285,16 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
     ship_package(spark)
     register(spark)
     token = uuid.uuid4().hex
-    rows = refuse_nulls(df, key, value)
-    if shard_template is not None:
-        rows = with_shard_index(rows, key)
-    rows = rows.select(visible_name(file_names(rows, key, prefix, naming, extension,
-                                               shard_template)).alias("name"),
-                       F.col(key).alias("key"), F.col(value).alias("value"))
+    if names is not None:
+        rows = refuse_nulls(df.select(F.col(names).alias("name"), F.col(key).alias("key"),
+                                      F.col(value).alias("value")), "key", "value", ["name"])
+    else:
+        rows = refuse_nulls(df, key, value)
+        if shard_template is not None:
+            rows = with_shard_index(rows, key)
+        rows = rows.select(visible_name(file_names(rows, key, prefix, naming, extension,
+                                                   shard_template)).alias("name"),
+                           F.col(key).alias("key"), F.col(value).alias("value"))
     ordered = (rows.repartition(num_partitions, "name") if num_partitions
                else rows.repartition("name")).sortWithinPartitions("name")
     (ordered.write.format(FORMAT)
