@@ -45,14 +45,15 @@ class BatchTable:
         return [r.batch for r in todo.collect()]
 
     def merge(self, df: DataFrame, batches_per_run: int | None = None,
-              dedup: bool = True) -> list[str]:
+              dedup: bool = True, batches: list[str] | None = None) -> list[str]:
         """Merge the pending batches of ``df``; return the batches merged.
 
         With ``batches_per_run`` the batches are merged in several runs of
-        that many batches, in order (as a scheduled job would).
+        that many batches, in order (as a scheduled job would).  ``batches``
+        gives the pending batch names when the caller knows them cheaply.
         """
         batch_col = self.batch_col
-        pending = self.pending_batches(df)
+        pending = self.pending_batches(df) if batches is None else batches
         step = batches_per_run or max(len(pending), 1)
         for i in range(0, len(pending), step):
             chunk = pending[i:i + step]
