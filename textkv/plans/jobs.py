@@ -19,7 +19,7 @@ from textkv.operators.keyed import CollectValues, combine_per_key
 from textkv.operators.lines import blank_metric, count_words, distinct_lines, explode_words
 from textkv.operators.udfs import apply_table_function, word_offsets_udtf
 from textkv.session import new_run_dir
-from textkv.sinks.named_files import read_named_files, write_named_files
+from textkv.sinks.named_files import named_file_stats, write_named_files
 from textkv.sinks.text import read_lines, write_lines
 from textkv.sources.tables import SCHEMAS, read_table, table_path
 from textkv.sources.text import literal_lines
@@ -128,8 +128,7 @@ def words_by_length_files(spark: SparkSession, data_dir: str, output: str | None
     root, manifest = words_by_length_job(
         spark, table_path(data_dir, "text_lines"), output or new_run_dir(spark, "bylength"),
         mode=mode)
-    per_file = read_named_files(spark, root).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.countDistinct("line").alias("n_distinct"))
+    per_file = named_file_stats(spark, root, distinct=True)
     return manifest.select("key", F.col("filename").alias("file_name")) \
         .join(per_file, "file_name").select("key", "file_name", "n_lines", "n_distinct")
 
@@ -137,8 +136,7 @@ def words_by_length_files(spark: SparkSession, data_dir: str, output: str | None
 def check_manifest(spark: SparkSession, root: str, manifest: DataFrame) -> None:
     """Fail unless the manifest lists exactly the data files under ``root``, with
     their line counts."""
-    stored = read_named_files(spark, root).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("stored_lines"))
+    stored = named_file_stats(spark, root).withColumnRenamed("n_lines", "stored_lines")
     listed = manifest.select(F.col("filename").alias("file_name"), "n_lines")
     diff = listed.join(stored, "file_name", "full_outer").where(
         F.col("n_lines").isNull() | F.col("stored_lines").isNull()
@@ -165,8 +163,7 @@ def shard_named_files(spark: SparkSession, data_dir: str, base: str = "words",
     pairs = _length_pairs(distinct_lines(read_table(spark, data_dir, "text_lines")))
     manifest = write_named_files(pairs, root, key="key", value="value", prefix=base,
                                  shard_template=template, extension=extension)
-    per_file = read_named_files(spark, root).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_lines"))
+    per_file = named_file_stats(spark, root)
     return manifest.select("key", F.col("filename").alias("file_name")) \
         .join(per_file, "file_name").select("key", "file_name", "n_lines")
 

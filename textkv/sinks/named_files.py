@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, WriterCommitMessage)
 
-from textkv.functions.naming import encode_key, key_file_name, shard_name
+from textkv.functions.naming import key_file_name_text, normalize_extension, shard_name
 from textkv.session import ship_package
 
 FORMAT = "textkv_named_files"
@@ -67,12 +67,16 @@ class NamedFilesWriter(DataSourceArrowWriter):
         self.token = options["token"]
         self.header = _opt(options, "header")
         self.footer = _opt(options, "footer")
+        self.prefix = _opt(options, "prefix") or ""
+        self.naming = _opt(options, "naming") or "{key}-{uid}"
+        self.extension = _opt(options, "extension")
         self.overwrite = overwrite
 
     def _staging(self) -> str:
         return f"{self.root}/_staging-{self.token}"
 
     def write(self, iterator: Iterator) -> WrittenFiles:
+        import pyarrow as pa
         import pyarrow.compute as pc
         from pyspark import TaskContext
 
@@ -99,19 +103,23 @@ class NamedFilesWriter(DataSourceArrowWriter):
             done.append((uid, current[0], current[3], current[1], current[4], current[5]))
 
         for batch in iterator:
-            if batch.num_rows == 0:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            names = batch.column("name")
             keys = batch.column("key")
+            names = batch.column("name") if "name" in batch.schema.names else None
             values = batch.column("value")
-            breaks = pc.count_substring(values, "\n").to_pylist()
-            n = batch.num_rows
-            value_list = values.to_pylist()
+            breaks = pc.count_substring(values, "\n")
+            group = names if names is not None else keys
             starts = pc.indices_nonzero(
-                pc.not_equal(names.slice(1), names.slice(0, n - 1))).to_pylist()
-            change = [0] + [i + 1 for i in starts] + [n]
-            for s, e in zip(change[:-1], change[1:]):
-                name = names[s].as_py().replace("{uid}", uid)
+                pc.not_equal(group.slice(1), group.slice(0, n - 1))).to_pylist()
+            bounds = [0] + [i + 1 for i in starts] + [n]
+            for s, e in zip(bounds[:-1], bounds[1:]):
+                key = keys[s].as_py()
+                if names is not None:
+                    name = names[s].as_py().replace("{uid}", uid)
+                else:
+                    name = key_file_name_text(self.prefix, self.naming, key, self.extension, uid)
                 if current is None or current[0] != name:
                     close()
                     if name in seen:
@@ -119,14 +127,17 @@ class NamedFilesWriter(DataSourceArrowWriter):
                     seen.add(name)
                     staged = f"{stage}/{len(done):07d}"
                     stream = fs.open_output_stream(staged)
-                    current = [name, keys[s].as_py(), stream, staged, 0, 0]
+                    current = [name, key, stream, staged, 0, 0]
                     if header is not None:
                         stream.write(header)
                         current[5] += 1
-                chunk = value_list[s:e]
-                current[2].write(("\n".join(chunk) + "\n").encode("utf-8"))
+                chunk = values.slice(s, e - s)
+                joined = pc.binary_join(
+                    pa.ListArray.from_arrays(pa.array([0, e - s], pa.int32()), chunk), "\n")
+                current[2].write(joined[0].as_buffer())
+                current[2].write(b"\n")
                 current[4] += e - s
-                current[5] += (e - s) + sum(breaks[s:e])
+                current[5] += (e - s) + pc.sum(breaks.slice(s, e - s)).as_py()
         close()
         return WrittenFiles(done)
 
@@ -195,7 +206,7 @@ class NamedFilesDataSource(DataSource):
         return FORMAT
 
     def schema(self) -> str:
-        return "name string, key string, value string"
+        return "key string, value string"
 
     def writer(self, schema, overwrite: bool) -> NamedFilesWriter:
         return NamedFilesWriter(self.options, overwrite)
@@ -227,28 +238,19 @@ def refuse_nulls(df: DataFrame, key: str, value: str, keep: list[str] | None = N
         .otherwise(F.col(key)).alias(key), F.col(value))
 
 
-def with_shard_index(df: DataFrame, key: str) -> DataFrame:
-    """Add ``_index`` (0-based, key order by code point) and ``_count`` (distinct keys).
+def shard_names(keys: DataFrame, key: str, prefix: str, template: str,
+                extension: str | None) -> DataFrame:
+    """``key, name`` for distinct ``keys``: ``prefix + template(index, count) + ext``,
+    keys numbered from 0 in code-point order.
 
-    The ranking runs over the distinct keys only, one row per output file.
+    The ranking sees one row per output file (a single ordered window).
     """
     from pyspark.sql import Window
-    keys = df.select(key).distinct()
     ranked = keys.select(key, (F.row_number().over(Window.orderBy(key)) - 1).alias("_index"),
                          F.count(F.lit(1)).over(Window.partitionBy()).alias("_count"))
-    return df.join(ranked, key)
-
-
-def file_names(df: DataFrame, key: str, prefix: str = "", naming: str = "{key}-{uid}",
-               extension: str | None = None, shard_template: str | None = None) -> Column:
-    """Name column for :func:`write_named_files`; needs ``_index``/``_count`` for shards."""
-    ext = F.lit(extension).cast("string")
-    if shard_template is not None:
-        return F.concat(F.lit(prefix), shard_name(F.lit(shard_template), F.col("_index"),
-                                                  F.col("_count")),
-                        F.when(ext.isNull() | (ext == ""), F.lit(""))
-                        .when(ext.startswith("."), ext).otherwise(F.concat(F.lit("."), ext)))
-    return key_file_name(F.lit(prefix), F.lit(naming), encode_key(key), ext)
+    name = F.concat(F.lit(prefix), shard_name(F.lit(template), F.col("_index"), F.col("_count")),
+                    normalize_extension(F.lit(extension).cast("string")))
+    return ranked.select(key, visible_name(name).alias("name"))
 
 
 def visible_name(name: Column) -> Column:
@@ -288,20 +290,29 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
     if names is not None:
         rows = refuse_nulls(df.select(F.col(names).alias("name"), F.col(key).alias("key"),
                                       F.col(value).alias("value")), "key", "value", ["name"])
-    else:
+    elif shard_template is not None:
+        # The index of a key needs all keys: rank the distinct keys, then join.
         rows = refuse_nulls(df, key, value)
-        if shard_template is not None:
-            rows = with_shard_index(rows, key)
-        rows = rows.select(visible_name(file_names(rows, key, prefix, naming, extension,
-                                                   shard_template)).alias("name"),
-                           F.col(key).alias("key"), F.col(value).alias("value"))
-    ordered = (rows.repartition(num_partitions, "name") if num_partitions
-               else rows.repartition("name")).sortWithinPartitions("name")
+        names_of = shard_names(rows.select(key).distinct(), key, prefix, shard_template, extension)
+        rows = rows.join(names_of, key).select("name", F.col(key).alias("key"),
+                                               F.col(value).alias("value"))
+    else:
+        # Names depend on the key only; the writer computes each once per file.
+        rows = refuse_nulls(df, key, value).select(F.col(key).alias("key"),
+                                                   F.col(value).alias("value"))
+    group = "name" if "name" in rows.columns else "key"
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A fixed partition count: adaptive execution must not coalesce the keys
+    # into a few tasks, since each task writes its keys' files sequentially.
+    ordered = rows.repartition(parts, group).sortWithinPartitions(group)
     (ordered.write.format(FORMAT)
      .mode("overwrite" if mode == "overwrite" else "append")
      .option("token", token)
      .option("header", json.dumps(header))
      .option("footer", json.dumps(footer))
+     .option("prefix", json.dumps(prefix))
+     .option("naming", json.dumps(naming))
+     .option("extension", json.dumps(extension))
      .save(root))
     return read_manifest(spark, root, token)
 
@@ -318,15 +329,37 @@ def read_manifest(spark: SparkSession, root: str, token: str | None = None) -> D
     return manifest
 
 
+def relative_name(raw_path, root: str):
+    """File name under ``root`` from a metadata path (a URI: '%' arrives as '%25')."""
+    path = F.url_decode(F.replace(raw_path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, "^.*?\\Q" + root.split("://")[-1].rstrip("/") + "\\E/", "")
+
+
+def _text_under(spark: SparkSession, root: str) -> DataFrame:
+    return (spark.read.schema("value string").option("lineSep", "\n")
+            .option("recursiveFileLookup", "true").text(root.rstrip("/")))
+
+
 def read_named_files(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the data files under ``root``: ``file_name`` (relative, decoded), ``line``.
 
     Lines end at '\\n' only, so a '\\r' before it stays part of the line.
     """
-    root = root.rstrip("/")
-    df = (spark.read.schema("value string").option("lineSep", "\n")
-          .option("recursiveFileLookup", "true").text(root))
-    # The metadata path is a URI: '%' arrives as '%25', while '+' is left as is.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    rel = F.regexp_replace(path, "^.*?\\Q" + root.split("://")[-1] + "\\E/", "")
-    return df.select(rel.alias("file_name"), F.col("value").alias("line"))
+    df = _text_under(spark, root)
+    return df.select(relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+                     F.col("value").alias("line"))
+
+
+def named_file_stats(spark: SparkSession, root: str, distinct: bool = False) -> DataFrame:
+    """Per data file under ``root``: ``file_name, n_lines`` (and ``n_distinct`` lines).
+
+    Rows are grouped by the raw file path; names are decoded once per file.
+    """
+    df = _text_under(spark, root).select(F.col("_metadata.file_path").alias("p"),
+                                         F.col("value").alias("line"))
+    aggs = [F.count(F.lit(1)).alias("n_lines")]
+    if distinct:
+        aggs.append(F.countDistinct("line").alias("n_distinct"))
+    per_file = df.groupBy("p").agg(*aggs)
+    return per_file.select(relative_name(F.col("p"), root).alias("file_name"),
+                           *[a for a in ["n_lines", "n_distinct"] if a in per_file.columns])
