@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from textkv.sinks.batch_table import BatchTable
+from textkv.sinks.batch_table import PART_COL, BatchTable, part_name
 from textkv.streaming import jobs as S
 
 
@@ -37,8 +37,9 @@ def test_unlogged_batch_stays_hidden(spark, scratch):
     table = BatchTable(spark, f"{scratch}/t", key=["record_id"])
     table.merge(df.where("batch = '2026-01-01'"))
     # A run that wrote a batch but stopped before logging it.
-    (df.where("batch = '2026-01-02'").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table.data_path))
+    (df.where("batch = '2026-01-02'").withColumn(PART_COL, F.lit(part_name(["2026-01-02"])))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART_COL).parquet(table.data_path))
     ids = sorted(r.record_id for r in table.rows("record_id long, person string, amount double, "
                                                  "loaded_at timestamp").collect())
     assert ids == [1, 2]

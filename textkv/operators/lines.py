@@ -12,23 +12,24 @@ LINE_KEY = ["file_id", "line_no"]
 
 def distinct_lines(lines: DataFrame, key: list[str] | None = None,
                    keep: list[str] | None = None) -> DataFrame:
-    """One row per line key; repeated deliveries are exact copies, so any copy will do.
-
-    Only the key and ``keep`` columns are carried, so the scan reads just those
-    columns and the de-duplicating shuffle moves nothing else.  Partial
-    aggregation drops copies that meet in one input partition before the shuffle.
+    """One row per line key.
+
+    Repeated deliveries of a line are exact copies, so dropping repeated rows
+    of the carried columns keeps exactly one row per key.  Grouping on all
+    carried columns stays in the hash aggregate (a ``first(line)`` would fall
+    back to a sort-based aggregate), and partial aggregation drops copies that
+    meet in one input partition before the shuffle.  Only the key and
+    ``keep`` columns are carried, so the scan reads just those.
     """
     key = key or LINE_KEY
     keep = [c for c in (keep if keep is not None else ["line"]) if c not in key]
-    return lines.select(*key, *keep).dropDuplicates(key)
+    return lines.select(*key, *keep).distinct()
 
 
 def earliest_delivery(lines: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per line key with its line and the earliest ``read_at``."""
     key = key or LINE_KEY
-    return lines.groupBy(*key).agg(
-        F.first("line", ignorenulls=False).alias("line"),
-        F.min("read_at").alias("read_at"))
+    return lines.groupBy(*key, "line").agg(F.min("read_at").alias("read_at"))
 
 
 def explode_words(df: DataFrame, line: str = "line", keep: list[str] | None = None,

@@ -36,7 +36,7 @@ def approx_sale_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     error is about n / accuracy.
     """
     sales = read_table(spark, data_dir, "sales_records").select("record_id", "person", "amount") \
-        .dropDuplicates(["record_id"]).where(F.col("person").isNotNull() & F.col("amount").isNotNull())
+        .where(F.col("person").isNotNull() & F.col("amount").isNotNull()).distinct()
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return sales.groupBy("person").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "person", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
@@ -56,7 +56,7 @@ def approx_distinct_sellers_daily(spark: SparkSession, data_dir: str,
                                   rsd: float = 0.01) -> DataFrame:
     """Per UTC day of sale: exact distinct sales and estimated distinct sellers."""
     sales = read_table(spark, data_dir, "sales_records").where(F.col("person").isNotNull()) \
-        .select("record_id", "person", "sold_at").dropDuplicates(["record_id"])
+        .select("record_id", "person", "sold_at").distinct()
     return sales.groupBy(F.to_date("sold_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.approx_count_distinct("person", rsd).cast("long").alias("sellers_est"))

@@ -31,8 +31,9 @@ class IncrementalWordCounts:
     def merge(self, files: DataFrame, lines: DataFrame, batches_per_run: int | None = None) -> None:
         """Merge every listing date of ``files`` not merged yet (``file_id, modified_at``)."""
         dated = files.select("file_id", F.date_format("modified_at", "yyyy-MM-dd").alias("day"))
-        # Pending dates come from the listing, a small table, not from the counts.
-        pending = self.files.pending_batches(dated)
+        # Pending dates come from the listing, a small table, checked against
+        # the counts' log, which decides what the table holds.
+        pending = self.counts.pending_batches(dated)
         if not pending:
             return
         todo = dated.where(F.col("day").isin(pending))
@@ -42,7 +43,7 @@ class IncrementalWordCounts:
         for i in range(0, len(pending), step):
             chunk = pending[i:i + step]
             self.counts.merge(per_day, dedup=False, batches=chunk)
-            self.files.merge(todo, batches=chunk)
+            self.files.merge(todo, dedup=False, batches=chunk)
 
     def table(self) -> DataFrame:
         stored = self.counts.rows("word string, count bigint")

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from textkv.functions.text import format_pair
 from textkv.operators.lines import count_words, distinct_lines
-from textkv.session import new_run_dir
+from textkv.session import new_run_dir, shared_dir
 from textkv.sinks.named_files import write_named_files
 from textkv.sources.tables import read_table
 
 
 def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "write_attempts").dropDuplicates(["result_id"])
+    # Repeated rows are exact copies (a manifest gathered twice).
+    return read_table(spark, data_dir, "write_attempts").distinct()
 
 
 def glob_regex(pattern: Column) -> Column:
@@ -104,6 +105,9 @@ def run_word_counts(spark: SparkSession, data_dir: str, output_root: str | None
     lines = distinct_lines(read_table(spark, data_dir, "text_lines"))
     counts = count_words(lines.join(run_files.select("run_id", "file_id"), "file_id"),
                          by=["run_id"])
+    shared_dir(spark)
+    # Stored once: both the written lines and the returned rows read it.
+    counts = counts.checkpoint()
     root = output_root or new_run_dir(spark, "run-counts")
     outputs = run_files.select("run_id", "output").distinct()
     to_write = counts.join(outputs, "run_id").select(

@@ -21,10 +21,14 @@ HOT_PERSON_FANOUT = {"rep-0qz7": 32}
 
 
 def unique_sales(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
-    """One row per ``record_id`` (copies are identical, so any copy will do)."""
+    """One row per ``record_id``.
+
+    Copies of a sale are identical, so dropping repeated rows of the carried
+    columns keeps one row per id, in a hash aggregate.
+    """
     sales = read_table(spark, data_dir, "sales_records")
     cols = cols or ["person", "amount", "sold_at", "loaded_at"]
-    return sales.select("record_id", *cols).dropDuplicates(["record_id"])
+    return sales.select("record_id", *cols).distinct()
 
 
 def _person_totals(sales: DataFrame, fanout: Fanout = None) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textkv.functions.text import WORD_PATTERN, ascii_lower, is_blank, word_length_key, words
-from textkv.operators.lines import (blank_metric, count_words, distinct_lines, explode_words,
-                                    line_flags)
+from textkv.operators.lines import (blank_metric, count_words, distinct_lines,
+                                    earliest_delivery, explode_words, line_flags)
 from textkv.session import new_run_dir, shared_dir
 from textkv.sources.tables import read_table
 
@@ -116,8 +116,8 @@ def line_quality_report(spark: SparkSession, data_dir: str,
     quarantine table (``quarantine_dir``, default a fresh run folder).
     """
     raw = read_table(spark, data_dir, "text_lines").select("file_id", "line_no", "line")
-    per_line = raw.groupBy("file_id", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))
+    # Copies are identical, so grouping on the line too keeps one group per line.
+    per_line = raw.groupBy("file_id", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
     quarantine = quarantine_dir or new_run_dir(spark, "null-lines")
     (per_line.where(F.col("line").isNull()).select("file_id", "line_no")
      .write.mode("overwrite").parquet(quarantine))
@@ -205,9 +205,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_line_rows(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """One row per (file_id, line_no) with its line and earliest read_at, stored as a table."""
-    raw = read_table(spark, data_dir, "text_lines")
-    dedup = raw.groupBy("file_id", "line_no").agg(
-        F.first("line").alias("line"), F.min("read_at").alias("read_at"))
+    dedup = earliest_delivery(read_table(spark, data_dir, "text_lines"))
     target = table_dir or new_run_dir(spark, "dedup-lines")
     dedup.write.mode("overwrite").parquet(target)
     return spark.read.schema("file_id bigint, line_no bigint, line string, read_at timestamp") \

@@ -1,23 +1,37 @@
 """A stored table fed by named batches, each merged exactly once.
 
-Rows are kept in Parquet, partitioned by batch.  Writing a batch replaces
-only that batch's partition (dynamic partition overwrite), and the batch is
-then recorded in a log next to the data.  Batches already in the log are
-skipped, so reruns and restarts merge nothing twice, and a run that died
-between the write and the log entry simply rewrites the same partition.
-
-The merged view is computed on read: :meth:`BatchTable.latest` keeps one row
-per key (an upsert), :meth:`BatchTable.rows` gives the stored rows for an
-additive merge such as summing counts.  Reading is one scan and one shuffle
-on the key, whatever the number of batches.
+Rows are kept in Parquet.  Each merge run takes the pending batches (or a
+given number of them), writes their rows as one partition named after those
+batches, and then appends the batch names with that partition's name to a
+log next to the data.  Readers see only the partitions named in the log:
+
+* batches already in the log are never merged again, so reruns and restarts
+  count nothing twice;
+* a run that stopped after writing but before logging leaves a partition no
+  reader sees; the next run rewrites the same batches (into the same
+  partition when it groups them the same way) and logs them.
+
+One partition per run keeps the commit cost independent of the number of
+batches in the run.  The merged view is computed on read:
+:meth:`BatchTable.latest` keeps one row per key (an upsert),
+:meth:`BatchTable.rows` gives the stored rows for an additive merge such as
+summing counts.  Reading is one scan and one shuffle on the key.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "batch string"
+LOG_SCHEMA = "batch string, part string"
+PART_COL = "merge_part"
+
+
+def part_name(batches: list[str]) -> str:
+    """Partition name of a merge run: a digest of its batch names."""
+    return hashlib.sha1("\n".join(batches).encode("utf-8")).hexdigest()[:20]
 
 
 class BatchTable:
@@ -38,11 +52,11 @@ class BatchTable:
     def pending_batches(self, df: DataFrame) -> list[str]:
         """Batch names present in ``df`` and not yet merged, in ascending order.
 
-        One name per batch (a day, a file listing date) reaches the driver.
+        One name per batch (a day, a listing date) reaches the driver.
         """
         present = df.select(F.col(self.batch_col).cast("string").alias("batch")).distinct()
-        todo = present.join(self.merged_batches(), "batch", "left_anti").orderBy("batch")
-        return [r.batch for r in todo.collect()]
+        todo = present.join(self.merged_batches().select("batch"), "batch", "left_anti")
+        return [r.batch for r in todo.orderBy("batch").collect()]
 
     def merge(self, df: DataFrame, batches_per_run: int | None = None,
               dedup: bool = True, batches: list[str] | None = None) -> list[str]:
@@ -57,33 +71,33 @@ class BatchTable:
         step = batches_per_run or max(len(pending), 1)
         for i in range(0, len(pending), step):
             chunk = pending[i:i + step]
+            part = part_name(chunk)
             rows = df.where(F.col(batch_col).cast("string").isin(chunk))
             if dedup:
-                rows = rows.dropDuplicates(self.key + [batch_col])
+                # Repeated deliveries are exact copies: drop repeated rows.
+                rows = rows.distinct()
             (rows.withColumn(batch_col, F.col(batch_col).cast("string"))
-             .repartition(batch_col).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(batch_col).parquet(self.data_path))
-            log = self.spark.createDataFrame([(b,) for b in chunk], LOG_SCHEMA)
+             .withColumn(PART_COL, F.lit(part))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PART_COL).parquet(self.data_path))
+            log = self.spark.createDataFrame([(b, part) for b in chunk], LOG_SCHEMA)
             log.coalesce(1).write.mode("append").parquet(self.log_path)
         return pending
 
     def rows(self, schema: str | None = None) -> DataFrame:
-        """Every stored row of the logged batches (``schema`` excludes the batch column).
+        """Every stored row of the logged merge runs.
 
-        A batch written by a run that stopped before logging it stays hidden
-        until a later run rewrites and logs it.  The log holds one row per
-        batch, so it is joined by broadcast.
+        ``schema`` lists the stored columns other than the batch column.  The
+        log holds one row per batch, so it is joined by broadcast.
         """
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(f"{schema}, {self.batch_col} string")
+        full = f"{schema}, {self.batch_col} string, {PART_COL} string" if schema else None
+        reader = self.spark.read.schema(full) if full else self.spark.read
         try:
             stored = reader.parquet(self.data_path)
         except Exception:
-            return self.spark.createDataFrame([], f"{schema}, {self.batch_col} string")
-        logged = self.merged_batches().withColumnRenamed("batch", self.batch_col)
-        return stored.join(F.broadcast(logged), self.batch_col, "left_semi")
+            return self.spark.createDataFrame([], full)
+        logged = self.merged_batches().select(F.col("part").alias(PART_COL)).distinct()
+        return stored.join(F.broadcast(logged), PART_COL, "left_semi").drop(PART_COL)
 
     def latest(self, order_by: str, schema: str | None = None) -> DataFrame:
         """One row per key: the row with the smallest ``order_by`` value."""
