@@ -71,3 +71,12 @@ def test_sorted_digest_streams_groups(spark):
     assert got["only-null"] == (0, 1, hashlib.md5(b"").hexdigest())
     hot = [v for k, v in rows if k == "hot"]
     assert got["hot"] == (len(hot), 1, _md5(hot))
+
+
+def test_ordered_index_spans_partitions(spark):
+    from textkv.operators.ordering import ordered_index
+    keys = [f"k{i:04d}" for i in range(0, 3000, 7)] + ["", "10", "2", "é"]
+    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(13)
+    got = {r.key: (r._index, r._count) for r in ordered_index(df, "key").collect()}
+    ordered = sorted(keys, key=lambda s: s.encode())
+    assert got == {k: (i, len(keys)) for i, k in enumerate(ordered)}

@@ -33,7 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, WriterCommitMessage)
 
-from textkv.functions.naming import key_file_name_text, normalize_extension, shard_name
+from textkv.functions.naming import (extension_text, key_file_name_text, shard_name_text,
+                                     visible_name_text)
 from textkv.session import ship_package
 
 FORMAT = "textkv_named_files"
@@ -70,6 +71,7 @@ class NamedFilesWriter(DataSourceArrowWriter):
         self.prefix = _opt(options, "prefix") or ""
         self.naming = _opt(options, "naming") or "{key}-{uid}"
         self.extension = _opt(options, "extension")
+        self.shard_template = _opt(options, "shard_template")
         self.overwrite = overwrite
 
     def _staging(self) -> str:
@@ -118,6 +120,9 @@ class NamedFilesWriter(DataSourceArrowWriter):
                 key = keys[s].as_py()
                 if names is not None:
                     name = names[s].as_py().replace("{uid}", uid)
+                elif self.shard_template is not None:
+                    # Shard names need every key; the commit assigns them.
+                    name = key
                 else:
                     name = key_file_name_text(self.prefix, self.naming, key, self.extension, uid)
                 if current is None or current[0] != name:
@@ -146,6 +151,13 @@ class NamedFilesWriter(DataSourceArrowWriter):
         import pyarrow.parquet as pq
 
         files = [f for m in messages if m is not None for f in m.files]
+        if self.shard_template is not None:
+            # Number the files in code-point order of their keys.
+            files.sort(key=lambda f: f[3].encode("utf-8"))
+            files = [(uid, visible_name_text(
+                self.prefix + shard_name_text(self.shard_template, i, len(files))
+                + extension_text(self.extension)), staged, key, n_values, n_lines)
+                for i, (uid, _, staged, key, n_values, n_lines) in enumerate(files)]
         names = [f[1] for f in files]
         if len(set(names)) != len(names):
             self._remove_staging()
@@ -238,21 +250,6 @@ def refuse_nulls(df: DataFrame, key: str, value: str, keep: list[str] | None = N
         .otherwise(F.col(key)).alias(key), F.col(value))
 
 
-def shard_names(keys: DataFrame, key: str, prefix: str, template: str,
-                extension: str | None) -> DataFrame:
-    """``key, name`` for distinct ``keys``: ``prefix + template(index, count) + ext``,
-    keys numbered from 0 in code-point order.
-
-    The ranking sees one row per output file (a single ordered window).
-    """
-    from pyspark.sql import Window
-    ranked = keys.select(key, (F.row_number().over(Window.orderBy(key)) - 1).alias("_index"),
-                         F.count(F.lit(1)).over(Window.partitionBy()).alias("_count"))
-    name = F.concat(F.lit(prefix), shard_name(F.lit(template), F.col("_index"), F.col("_count")),
-                    normalize_extension(F.lit(extension).cast("string")))
-    return ranked.select(key, visible_name(name).alias("name"))
-
-
 def visible_name(name: Column) -> Column:
     """Encode a leading '.' or '_' of a whole name (an empty key under an empty
     prefix), so that readers which skip hidden files still see the file."""
@@ -290,12 +287,6 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
     if names is not None:
         rows = refuse_nulls(df.select(F.col(names).alias("name"), F.col(key).alias("key"),
                                       F.col(value).alias("value")), "key", "value", ["name"])
-    elif shard_template is not None:
-        # The index of a key needs all keys: rank the distinct keys, then join.
-        rows = refuse_nulls(df, key, value)
-        names_of = shard_names(rows.select(key).distinct(), key, prefix, shard_template, extension)
-        rows = rows.join(names_of, key).select("name", F.col(key).alias("key"),
-                                               F.col(value).alias("value"))
     else:
         # Names depend on the key only; the writer computes each once per file.
         rows = refuse_nulls(df, key, value).select(F.col(key).alias("key"),
@@ -313,6 +304,7 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
      .option("prefix", json.dumps(prefix))
      .option("naming", json.dumps(naming))
      .option("extension", json.dumps(extension))
+     .option("shard_template", json.dumps(shard_template))
      .save(root))
     return read_manifest(spark, root, token)
 
