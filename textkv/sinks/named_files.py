@@ -15,11 +15,13 @@ Two-phase output:
   the output (``_manifest/``) and removes the staging folder.  ``abort``
   removes the staging folder, so a failed write leaves no final files.
 
-Final names come from a column computed by Spark (see
-:mod:`textkv.functions.naming`); the task only fills in ``{uid}``, the id of
-its bundle.  Leading ``_`` and ``.`` in keys are encoded, so Hadoop-style
-readers never skip a data file; the ``_manifest`` and ``_staging-*``
-folders are hidden from them on purpose.
+Names depend on the key only, so each task names a file once when it opens
+it (``prefix + naming + ext`` with ``{key}`` percent-encoded and ``{uid}``
+the task's bundle id; see :mod:`textkv.functions.naming`).  Shard names need
+the full key list, which the commit step has: it numbers the files in
+code-point order of their keys.  Leading ``_`` and ``.`` are encoded, so
+Hadoop-style readers never skip a data file; the ``_manifest`` and
+``_staging-*`` folders are hidden from them on purpose.
 """
 
 from __future__ import annotations
