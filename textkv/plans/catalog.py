@@ -10,7 +10,7 @@ PLANS = {
         "file_line_summary", "case_folded_word_count", "distinct_word_count",
         "line_quality_report", "top_words", "top_words_per_file", "word_length_histogram",
         "document_frequency", "tf_idf", "bigram_count", "repeated_lines", "dedup_line_rows",
-        "late_line_report")},
+        "late_line_report", "daily_line_volume")},
     **{name: getattr(jobs, name) for name in (
         "file_word_count", "words_by_length_files", "write_manifest", "shard_named_files",
         "flat_map_udtf", "text_roundtrip")},
@@ -18,7 +18,8 @@ PLANS = {
     **{name: getattr(routing, name) for name in (
         "keyed_text_files", "framed_key_files", "key_named_files", "keyed_write_overwrite",
         "planned_file_names", "routed_files_by_day", "group_by_key", "hot_key_fanout_combine",
-        "routed_key_files", "null_key_quarantine", "key_skew_report", "route_volume_daily")},
+        "routed_key_files", "null_key_quarantine", "key_skew_report", "route_volume_daily",
+        "route_key_variants", "file_name_collisions")},
     **{name: getattr(sales, name) for name in (
         "sales_total_per_person", "hot_key_fanout_sum", "mean_sale_combiner",
         "format_sales_counts", "top_sellers", "daily_sales_per_person", "late_sales_report",

@@ -222,3 +222,22 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("d") > 24 * 3600 * 1_000_000).cast("long").alias("n_late"),
         (F.max("d") / 3.6e9).alias("max_delay_hours"))
     return out.where(F.col("n_late") > 0)
+
+
+def daily_line_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of delivery: rows delivered, distinct lines, repeats, blank and null lines, words.
+
+    Repeats are exact copies delivered the same day, so each day is counted
+    on its own; one pass over the rows, then one row per line, then per day.
+    """
+    raw = read_table(spark, data_dir, "text_lines")
+    per_line = raw.groupBy("file_id", "line_no", "line", F.to_date("read_at").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("copies"))
+    return per_line.groupBy("day").agg(
+        F.sum("copies").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_lines"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("n_repeats"),
+        F.count_if(is_blank("line")).cast("long").alias("blank_lines"),
+        F.count_if(F.col("line").isNull()).cast("long").alias("null_lines"),
+        F.coalesce(F.sum(F.regexp_count("line", F.lit(WORD_PATTERN))), F.lit(0)).cast("long")
+        .alias("n_words"))
