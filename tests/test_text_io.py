@@ -68,3 +68,30 @@ def test_doubled_range(spark):
     assert doubled.rdd.getNumPartitions() == 10
     row = doubled.selectExpr("count(*) n", "min(value) lo", "max(value) hi", "sum(value) s").first()
     assert tuple(row) == (99999, 2, 199998, 9999900000)
+
+
+def test_foreach_rows_runs_on_every_row(spark):
+    from textkv.sinks.text import foreach_rows
+    total = spark.sparkContext.accumulator(0)
+    count = spark.sparkContext.accumulator(0)
+
+    def add(row):
+        total.add(row.value)
+        count.add(1)
+
+    foreach_rows(int_range(spark, 1, 100000, 1, 10).selectExpr("id * 2 AS value"), add)
+    assert (count.value, total.value) == (99999, 9999900000)
+
+
+def test_word_count_job_output_defaults(spark, scratch, sf0001):
+    from textkv.plans.jobs import resolve_output, word_count_job
+    from textkv.sources.tables import table_path
+    assert resolve_output(None, "obj://stage/tmp/") == "obj://stage/tmp/counts.txt"
+    assert resolve_output("", "obj://stage/tmp") == "obj://stage/tmp/counts.txt"
+    with pytest.raises(ValueError):
+        resolve_output(None, None)
+    with pytest.raises(ValueError):
+        word_count_job(spark, "", output=f"{scratch}/x")
+    result = word_count_job(spark, table_path(sf0001, "text_lines"), staging_location=scratch)
+    assert result.output == f"{scratch}/counts.txt"
+    assert os.path.exists(f"{scratch}/counts.txt/_metrics.json")

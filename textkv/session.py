@@ -86,23 +86,31 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
     Operators that run Python on the executors (Arrow batch functions, the
-    named-file writer, user functions) call this.  The package is zipped into
-    the shared folder and added with ``addPyFile``, which distributes it to
-    every executor.
+    named-file writer, user functions) call this.  The package is zipped in
+    memory, written to the shared folder and added with ``addPyFile``, which
+    distributes it to every executor.
     """
+    import io
     import zipfile
 
+    import pyarrow.fs as pafs
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{new_run_dir(spark, 'pkg')}/textkv.zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{new_run_dir(spark, 'pkg')}/textkv.zip"
+    fs, path = (pafs.FileSystem.from_uri(target) if "://" in target
+                else (pafs.LocalFileSystem(), target))
+    with fs.open_output_stream(path) as out:
+        out.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(app)
