@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -42,6 +43,7 @@ from textkv.session import ship_package
 FORMAT = "textkv_named_files"
 MANIFEST_DIR = "_manifest"
 MANIFEST_SCHEMA = "token string, uid string, filename string, key string, n_values bigint, n_lines bigint"
+MOVE_THREADS = 16
 _REGISTERED: set[int] = set()
 
 
@@ -168,11 +170,13 @@ class NamedFilesWriter(DataSourceArrowWriter):
         manifest_dir = f"{root}/{MANIFEST_DIR}"
         if self.overwrite:
             self._remove_previous(fs, root, manifest_dir, set(names))
-        for uid, name, staged, key, n_values, n_lines in files:
-            target = f"{root}/{name}"
-            parent = target.rsplit("/", 1)[0]
+        parents = {f"{root}/{name}".rsplit("/", 1)[0] for name in names}
+        for parent in parents:
             fs.create_dir(parent, recursive=True)
-            fs.move(staged, target)
+        # One rename per file; on object stores a rename is a copy, so they
+        # run a few at a time.
+        with ThreadPoolExecutor(max_workers=MOVE_THREADS) as pool:
+            list(pool.map(lambda f: fs.move(f[2], f"{root}/{f[1]}"), files))
         fs.create_dir(manifest_dir, recursive=True)
         table = pa.table({
             "token": pa.array([self.token] * len(files), pa.string()),
