@@ -96,9 +96,12 @@ def stream_windowed_sales(sales: DataFrame, run: StreamRun, lateness: str = "2 h
                           window: str = "1 hour") -> None:
     """Sales per person and hour of sale, emitted once the watermark closes the hour.
 
-    The watermark trails the latest ``sold_at`` seen by ``lateness``; sales
-    arriving after their hour closed are dropped.  Output is appended to a
-    Parquet table through Spark's exactly-once file sink.
+    The watermark trails the latest ``sold_at`` seen by ``lateness``.  An hour
+    closes (is emitted, and its state dropped) in the first micro-batch that
+    starts with the watermark past its end; sales arriving in that batch still
+    count, sales arriving later are dropped (Spark filters late rows against
+    the previous batch's watermark).  Output is appended to a Parquet table
+    through Spark's exactly-once file sink.
     """
     timed = (sales.withWatermark("sold_at", lateness)
              .dropDuplicates(["record_id", "sold_at"])
