@@ -38,3 +38,22 @@ def test_word_count_job_reports_blank_lines(spark, sf001):
     back = PLANS["file_word_count"](spark, sf001)
     blank = sum(r.empty_lines for r in PLANS["blank_line_count"](spark, sf001).collect())
     assert back.empty_lines == blank > 0
+
+
+@pytest.mark.parametrize("name", ["daily_sales_per_person", "daily_line_volume",
+                                  "route_volume_daily", "late_sales_report",
+                                  "approx_distinct_sellers_daily"])
+def test_days_are_utc_in_any_session_zone(spark, sf001, name):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = PLANS[name](spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    day_cols = [c for c in PLANS[name](spark, sf001).columns if c == "day"]
+    assert day_cols
+    utc = PLANS[name](spark, sf001).collect()
+    if name in SQL:
+        assert sorted(map(tuple, shifted)) == sorted(map(tuple, utc))
+    else:
+        assert sorted(r.day for r in shifted) == sorted(r.day for r in utc)

@@ -3,8 +3,9 @@
 from textkv.functions.naming import (decode_key, encode_key, key_file_name,
                                      normalize_extension, shard_name)
 from textkv.functions.text import (BLANK_PATTERN, WORD_PATTERN, ascii_lower, format_pair,
-                                   is_blank, word_length_key, words)
+                                   is_blank, utc_day, utc_day_text, word_length_key,
+                                   words)
 
 __all__ = ["BLANK_PATTERN", "WORD_PATTERN", "ascii_lower", "decode_key", "encode_key",
            "format_pair", "is_blank", "key_file_name", "normalize_extension", "shard_name",
-           "word_length_key", "words"]
+           "utc_day", "utc_day_text", "word_length_key", "words"]

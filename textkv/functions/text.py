@@ -46,3 +46,21 @@ def word_length_key(word: Column | str) -> Column:
 def ascii_lower(c: Column | str) -> Column:
     """Map A-Z to a-z and leave every other character alone."""
     return F.translate(_col(c), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone.
+
+    Timestamps are absolute microseconds since the epoch, so whole days of
+    them are UTC days; ``to_date`` would cut days in the session's zone.
+    """
+    return F.date_from_unix_date(
+        F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_day_text(ts: Column | str) -> Column:
+    """:func:`utc_day` as ``yyyy-MM-dd`` text."""
+    return utc_day(ts).cast("string")

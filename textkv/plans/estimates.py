@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textkv.functions.text import utc_day
 from textkv.operators.lines import count_words, distinct_lines, explode_words
 from textkv.operators.sketches import bernoulli_sample, frequent_items
 from textkv.sources.tables import read_table
@@ -57,6 +58,6 @@ def approx_distinct_sellers_daily(spark: SparkSession, data_dir: str,
     """Per UTC day of sale: exact distinct sales and estimated distinct sellers."""
     sales = read_table(spark, data_dir, "sales_records").where(F.col("person").isNotNull()) \
         .select("record_id", "person", "sold_at").distinct()
-    return sales.groupBy(F.to_date("sold_at").alias("day")).agg(
+    return sales.groupBy(utc_day("sold_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.approx_count_distinct("person", rsd).cast("long").alias("sellers_est"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textkv.functions.text import utc_day_text
 from textkv.operators.lines import distinct_lines, explode_words
 from textkv.session import new_run_dir
 from textkv.sinks.batch_table import BatchTable
@@ -30,7 +31,7 @@ class IncrementalWordCounts:
 
     def merge(self, files: DataFrame, lines: DataFrame, batches_per_run: int | None = None) -> None:
         """Merge every listing date of ``files`` not merged yet (``file_id, modified_at``)."""
-        dated = files.select("file_id", F.date_format("modified_at", "yyyy-MM-dd").alias("day"))
+        dated = files.select("file_id", utc_day_text("modified_at").alias("day"))
         # Pending dates come from the listing, a small table, checked against
         # the counts' log, which decides what the table holds.
         pending = self.counts.pending_batches(dated)

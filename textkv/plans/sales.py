@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textkv.functions.text import utc_day, utc_day_text
 from textkv.operators.keyed import Fanout, MeanOf, combine_per_key, sum_per_key
 from textkv.operators.udfs import apply_scalar, format_count_udf
 from textkv.session import new_run_dir
@@ -78,7 +79,7 @@ def daily_sales_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person and UTC day of sale: sales and total amount."""
     sales = unique_sales(spark, data_dir, ["person", "amount", "sold_at"]) \
         .where(F.col("person").isNotNull())
-    return sales.groupBy("person", F.to_date("sold_at").alias("day")).agg(
+    return sales.groupBy("person", utc_day("sold_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_sales"), F.sum("amount").alias("total"))
 
 
@@ -87,7 +88,7 @@ def late_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = unique_sales(spark, data_dir, ["amount", "sold_at", "loaded_at"])
     delay = F.unix_micros("loaded_at") - F.unix_micros("sold_at")
     late = delay > 24 * 3600 * 1_000_000
-    return sales.groupBy(F.to_date("sold_at").alias("day")).agg(
+    return sales.groupBy(utc_day("sold_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.count_if(late).cast("long").alias("n_late"),
         F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0.0)).alias("late_amount"),
@@ -97,10 +98,10 @@ def late_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and UTC arrival day: rows, distinct records or lines, and repeats."""
     sales = read_table(spark, data_dir, "sales_records").select(
-        F.lit("sales").alias("feed"), F.to_date("loaded_at").alias("day"),
+        F.lit("sales").alias("feed"), utc_day("loaded_at").alias("day"),
         F.col("record_id").cast("string").alias("id"))
     lines = read_table(spark, data_dir, "text_lines").select(
-        F.lit("lines").alias("feed"), F.to_date("read_at").alias("day"),
+        F.lit("lines").alias("feed"), utc_day("read_at").alias("day"),
         F.concat_ws(":", "file_id", "line_no").alias("id"))
     # Copies are identical, so they share a day: count copies per id first
     # (partial aggregation keeps the shuffle to distinct ids), then per day.
@@ -121,7 +122,7 @@ def sales_merge_by_record(spark: SparkSession, data_dir: str, table_dir: str | N
     ``batches_per_run`` merges the pending batches in several runs.
     """
     sales = read_table(spark, data_dir, "sales_records").withColumn(
-        "batch", F.date_format("loaded_at", "yyyy-MM-dd"))
+        "batch", utc_day_text("loaded_at"))
     table = BatchTable(spark, table_dir or new_run_dir(spark, "sales-table"), key=["record_id"])
     table.merge(sales, batches_per_run=batches_per_run)
     schema = "record_id bigint, person string, amount double, sold_at timestamp, loaded_at timestamp"

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textkv.functions.text import WORD_PATTERN, ascii_lower, is_blank, word_length_key, words
+from textkv.functions.text import (WORD_PATTERN, ascii_lower, is_blank, utc_day,
+                                   word_length_key, words)
 from textkv.operators.lines import (blank_metric, count_words, distinct_lines,
                                     earliest_delivery, explode_words, line_flags)
 from textkv.session import new_run_dir, shared_dir
@@ -231,7 +232,7 @@ def daily_line_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     on its own; one pass over the rows, then one row per line, then per day.
     """
     raw = read_table(spark, data_dir, "text_lines")
-    per_line = raw.groupBy("file_id", "line_no", "line", F.to_date("read_at").alias("day")) \
+    per_line = raw.groupBy("file_id", "line_no", "line", utc_day("read_at").alias("day")) \
         .agg(F.count(F.lit(1)).alias("copies"))
     return per_line.groupBy("day").agg(
         F.sum("copies").cast("long").alias("n_rows"),

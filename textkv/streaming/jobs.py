@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textkv.functions.text import is_blank
+from textkv.functions.text import is_blank, utc_day
 from textkv.operators.lines import explode_words
 from textkv.streaming.tables import EpochTable
 
@@ -179,7 +179,7 @@ def stream_new_files_word_counts(files: DataFrame, lines: DataFrame, run: Stream
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         done = seen.rows(spark, "file_id bigint").where(F.col("epoch") != epoch_id)
-        fresh = batch.select("file_id", F.to_date("modified_at").alias("day")) \
+        fresh = batch.select("file_id", utc_day("modified_at").alias("day")) \
             .join(done.select("file_id"), "file_id", "left_anti").persist()
         words = explode_words(lines.join(fresh, "file_id"), keep=["day"])
         per_word = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"),
