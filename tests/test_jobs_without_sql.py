@@ -61,6 +61,13 @@ def test_word_count_scan_reads_only_needed_columns(spark, sf0001):
     assert "read_at" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_word_count_shuffles_lines_on_their_key_only(spark, sf0001):
+    plan = words.word_count(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
+    assert len(exchanges) == 2
+    assert any("hashpartitioning(file_id#" in ln and "line#" not in ln for ln in exchanges)
+
+
 def test_filters_reach_the_scan(spark, sf0001):
     records = read_table(spark, sf0001, "routed_records").where(F.col("route_key").isNotNull())
     plan = records._jdf.queryExecution().executedPlan().toString()

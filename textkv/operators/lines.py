@@ -17,13 +17,15 @@ def distinct_lines(lines: DataFrame, key: list[str] | None = None,
     Repeated deliveries of a line are exact copies, so dropping repeated rows
     of the carried columns keeps exactly one row per key.  Grouping on all
     carried columns stays in the hash aggregate (a ``first(line)`` would fall
-    back to a sort-based aggregate), and partial aggregation drops copies that
-    meet in one input partition before the shuffle.  Only the key and
-    ``keep`` columns are carried, so the scan reads just those.
+    back to a sort-based aggregate).  Rows are shuffled on the key alone,
+    which already places every copy of a line in one partition: hashing two
+    numbers instead of whole lines, and no map-side table of full lines, since
+    copies are too rare for a partial step to shrink the shuffle.  Only the
+    key and ``keep`` columns are carried, so the scan reads just those.
     """
     key = key or LINE_KEY
     keep = [c for c in (keep if keep is not None else ["line"]) if c not in key]
-    return lines.select(*key, *keep).distinct()
+    return lines.select(*key, *keep).repartition(*key).distinct()
 
 
 def earliest_delivery(lines: DataFrame, key: list[str] | None = None) -> DataFrame:
