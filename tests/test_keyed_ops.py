@@ -7,8 +7,8 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from textkv.operators.keyed import (CollectValues, MeanOf, combine_per_key, sorted_digest,
-                                    sum_per_key)
+from textkv.operators.keyed import (CollectValues, MeanOf, combine_per_key, salt_column,
+                                    sorted_digest, sum_per_key)
 
 
 def _sales(spark, partitions):
@@ -20,6 +20,18 @@ def _sales(spark, partitions):
     return spark.createDataFrame(rows, "id long, key string, value double").repartition(partitions)
 
 
+def test_partial_groups_do_not_depend_on_partitioning(spark):
+    def groups(partitions):
+        df = _sales(spark, partitions)
+        return {(r.id, r.g) for r in df.select(
+            "id", salt_column("key", {"hot": 16}, ["id"]).alias("g")).collect()}
+
+    one = groups(1)
+    assert one == groups(7) == groups(16)
+    assert {g for i, g in one if i >= 100 and i < 10100} == set(range(16))
+    assert {g for i, g in one if i < 100 or i >= 10100} == {0}
+
+
 @pytest.mark.parametrize("partitions", [1, 4, 16])
 @pytest.mark.parametrize("fanout", [None, 1, 8, {"hot": 16}, "rule"])
 def test_sum_per_key_same_for_any_fanout(spark, partitions, fanout):
