@@ -124,11 +124,16 @@ def _digest_runs(batches: Iterator) -> Iterator:
             chunk = vs.slice(s, e - s)
             nulls = chunk.null_count
             state[3] += nulls
-            present = [v for v in chunk.to_pylist() if v is not None] if nulls else chunk.to_pylist()
-            if present:
-                text = "\n".join(present)
-                state[1].update((("\n" if state[2] else "") + text).encode("utf-8"))
-                state[2] += len(present)
+            present = pc.drop_null(chunk) if nulls else chunk
+            m = len(present)
+            if m:
+                # One Arrow join per run of the key: no Python string per value.
+                joined = pc.binary_join(
+                    pa.ListArray.from_arrays(pa.array([0, m], pa.int32()), present), "\n")
+                if state[2]:
+                    state[1].update(b"\n")
+                state[1].update(joined[0].as_buffer())
+                state[2] += m
         if len(keys_out) >= 4096:
             yield emit()
     flush()
