@@ -41,26 +41,36 @@ def _misra_gries(capacity: int):
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        counters: dict[str, int] = {}
+        # Counters are two Arrow arrays; each batch is merged with a grouped
+        # sum, so no Python object is made per item.
+        items = pa.array([], pa.string())
+        counts = pa.array([], pa.int64())
         subtracted = 0
         total = 0
         for batch in batches:
-            if batch.num_rows == 0:
+            present = batch.column("item").drop_null()
+            total += len(present)
+            if len(present) == 0:
                 continue
-            col = batch.column("item")
-            total += len(col) - col.null_count
-            vc = pc.value_counts(col.drop_null())
-            for v, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-                counters[v] = counters.get(v, 0) + c
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
+            vc = pc.value_counts(present)
+            merged = pa.table({
+                "item": pa.concat_arrays([items, vc.field("values").cast(pa.string())]),
+                "c": pa.concat_arrays([counts, vc.field("counts").cast(pa.int64())]),
+            }).group_by("item").aggregate([("c", "sum")])
+            items = merged.column("item").combine_chunks()
+            counts = merged.column("c_sum").combine_chunks()
+            if len(items) > capacity:
+                order = pc.array_sort_indices(counts, order="descending")
+                cut = counts[order[capacity].as_py()].as_py()
                 subtracted += cut
-                counters = {k: c - cut for k, c in counters.items() if c > cut}
-        items = list(counters)
+                keep = pc.greater(counts, cut)
+                items = items.filter(keep)
+                counts = pc.subtract(counts.filter(keep), cut)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(items + [None], pa.string()),
-             pa.array([counters[k] for k in items] + [subtracted], pa.int64()),
-             pa.array([0] * len(items) + [total], pa.int64())],
+            [pa.concat_arrays([items, pa.array([None], pa.string())]),
+             pa.concat_arrays([counts, pa.array([subtracted], pa.int64())]),
+             pa.concat_arrays([pa.array([0] * len(items), pa.int64()),
+                               pa.array([total], pa.int64())])],
             names=["item", "counter", "n"])
     return run
 
