@@ -92,3 +92,13 @@ def test_ordered_index_spans_partitions(spark):
     got = {r.key: (r._index, r._count) for r in ordered_index(df, "key").collect()}
     ordered = sorted(keys, key=lambda s: s.encode())
     assert got == {k: (i, len(keys)) for i, k in enumerate(ordered)}
+
+
+def test_collect_extract_hashes_repeats_like_the_joined_text():
+    fn = CollectValues()
+    cases = [["a"] * 300000 + ["b"] * 3 + [""] * 2, ["x"], [""], ["a\nb", "é", "é", "zz"]]
+    for values in cases:
+        acc = fn.add_many(fn.create(), values)
+        joined = "\n".join(sorted(values, key=lambda s: s.encode("utf-8")))
+        want = (len(values), len(set(values)), hashlib.md5(joined.encode("utf-8")).hexdigest())
+        assert fn.extract(acc) == want

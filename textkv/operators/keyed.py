@@ -272,8 +272,23 @@ class CollectValues(CombineFn):
         h = hashlib.md5()
         first = True
         for v in sorted(acc, key=lambda s: s.encode("utf-8")):
-            h.update((("" if first else "\n") + "\n".join([v] * acc[v])).encode("utf-8"))
-            first = False
+            value = v.encode("utf-8")
+            n = acc[v]
+            if first:
+                h.update(value)
+                n -= 1
+                first = False
+            # Every later occurrence adds '\n' + value; repeats are hashed in
+            # blocks of about 1 MB, so a frequent value needs no large string.
+            line = b"\n" + value
+            per_block = max(1, (1 << 20) // len(line))
+            if n >= per_block:
+                block = line * per_block
+                while n >= per_block:
+                    h.update(block)
+                    n -= per_block
+            if n:
+                h.update(line * n)
         return (sum(acc.values()), len(acc), h.hexdigest())
 
 
