@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textkv.functions.text import utc_day
 from textkv.operators.lines import count_words, distinct_lines, explode_words
 from textkv.operators.sketches import bernoulli_sample, frequent_items
+from textkv.plans.sales import unique_sales
 from textkv.sources.tables import read_table
 
 
@@ -36,8 +37,8 @@ def approx_sale_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     person's partials are combined map-side like any aggregate; its rank
     error is about n / accuracy.
     """
-    sales = read_table(spark, data_dir, "sales_records").select("record_id", "person", "amount") \
-        .where(F.col("person").isNotNull() & F.col("amount").isNotNull()).distinct()
+    sales = unique_sales(spark, data_dir, ["person", "amount"]) \
+        .where(F.col("person").isNotNull() & F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return sales.groupBy("person").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "person", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
@@ -56,8 +57,7 @@ def sampled_word_count(spark: SparkSession, data_dir: str, fraction: float = 0.0
 def approx_distinct_sellers_daily(spark: SparkSession, data_dir: str,
                                   rsd: float = 0.01) -> DataFrame:
     """Per UTC day of sale: exact distinct sales and estimated distinct sellers."""
-    sales = read_table(spark, data_dir, "sales_records").where(F.col("person").isNotNull()) \
-        .select("record_id", "person", "sold_at").distinct()
+    sales = unique_sales(spark, data_dir, ["person", "sold_at"]).where(F.col("person").isNotNull())
     return sales.groupBy(utc_day("sold_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.approx_count_distinct("person", rsd).cast("long").alias("sellers_est"))

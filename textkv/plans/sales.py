@@ -25,11 +25,13 @@ def unique_sales(spark: SparkSession, data_dir: str, cols: list[str] | None = No
     """One row per ``record_id``.
 
     Copies of a sale are identical, so dropping repeated rows of the carried
-    columns keeps one row per id, in a hash aggregate.
+    columns keeps one row per id, in a hash aggregate.  Rows shuffle on
+    ``record_id`` alone, which places all copies together; copies are too
+    rare for a map-side step to shrink the shuffle.
     """
     sales = read_table(spark, data_dir, "sales_records")
     cols = cols or ["person", "amount", "sold_at", "loaded_at"]
-    return sales.select("record_id", *cols).distinct()
+    return sales.select("record_id", *cols).repartition("record_id").distinct()
 
 
 def _person_totals(sales: DataFrame, fanout: Fanout = None) -> DataFrame:
