@@ -85,6 +85,24 @@ def test_sorted_digest_streams_groups(spark):
     assert got["hot"] == (len(hot), 1, _md5(hot))
 
 
+def test_sorted_digest_runs_across_small_batches(spark):
+    # Made-up values: empty strings, nulls, embedded newlines and non-ASCII,
+    # in batches of three rows so that every key's run spans several batches.
+    rows = [("a", v) for v in ["x", "", None, "y\nz", "é", "x", None, ""]]
+    rows += [("b", None), ("c", "q")] + [("d", f"v{i % 5}") for i in range(17)]
+    df = spark.createDataFrame(rows, "key string, value string").repartition(3)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = {r.key: tuple(r)[1:] for r in sorted_digest(df, "key", "value").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    for key in {k for k, _ in rows}:
+        present = [v for k, v in rows if k == key and v is not None]
+        n_null = sum(1 for k, v in rows if k == key and v is None)
+        assert got[key] == (len(present), n_null, _md5(present))
+
+
 def test_ordered_index_spans_partitions(spark):
     from textkv.operators.ordering import ordered_index
     keys = [f"k{i:04d}" for i in range(0, 3000, 7)] + ["", "10", "2", "é"]
