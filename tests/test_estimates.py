@@ -56,3 +56,25 @@ def test_sellers_per_day(spark, sf001):
         n, p = want[r.day]
         assert r.n_sales == n
         assert abs(r.sellers_est - p) <= 0.05 * p
+
+
+def test_misra_gries_bounds_with_small_batches(spark):
+    from collections import Counter
+
+    from textkv.operators.sketches import frequent_items
+
+    # Made-up items with a long tail, nulls included, counted in three-row batches.
+    items = ["a"] * 40 + ["b"] * 25 + ["c"] * 12 + [f"t{i}" for i in range(60)] + [None] * 5
+    df = spark.createDataFrame([(v,) for v in items], "item string").repartition(4)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = {r.item: r.count_est for r in frequent_items(df, "item", 0.1, 0.05).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    exact = Counter(v for v in items if v is not None)
+    total = sum(exact.values())
+    assert {"a", "b"} <= set(got)
+    for item, est in got.items():
+        assert exact[item] <= est <= exact[item] + 0.05 * total
+        assert exact[item] >= (0.1 - 0.05) * total
