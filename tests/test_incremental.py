@@ -1,49 +1,82 @@
-"""Stored tables fed by batches and by streams: every batch merged exactly once."""
+"""Stored tables fed by batches and by streams: every row merged exactly once."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from textkv.sinks.batch_table import PART_COL, BatchTable, part_name
+from textkv.plans.incremental import SCHEMAS, IncrementalWordCounts
+from textkv.plans.sales import merge_sales, stored_sales
+from textkv.sinks.batch_table import PART_COL, BatchTable
 from textkv.streaming import jobs as S
 
 
-def _deliveries(spark):
-    # Made-up deliveries over three days; record 2 is delivered twice.
+SALES = "record_id long, person string, amount double, sold_at timestamp, loaded_at timestamp"
+
+
+def _sales(spark, rows):
+    """Made-up sales ``record_id, person, amount, loaded_at``."""
+    return spark.createDataFrame(rows, "record_id long, person string, amount double, t string").select(
+        "record_id", "person", "amount", F.to_timestamp("t").alias("sold_at"),
+        F.to_timestamp("t").alias("loaded_at"))
+
+
+def _stored(table):
+    return sorted((r.record_id, r.person, r.amount, str(r.loaded_at)[:13])
+                  for r in stored_sales(table).collect())
+
+
+def test_sales_merge_once_however_grouped(spark, scratch):
+    # Record 2 is delivered again a day later.
     rows = [(1, "p", 1.0, "2026-01-01"), (2, "q", 2.0, "2026-01-01"), (2, "q", 2.0, "2026-01-02"),
             (3, None, None, "2026-01-02"), (4, "p", 4.0, "2026-01-03")]
-    return spark.createDataFrame(rows, "record_id long, person string, amount double, day string") \
-        .withColumn("loaded_at", F.to_timestamp("day")).withColumnRenamed("day", "batch")
-
-
-def test_batches_merge_once_however_grouped(spark, scratch):
-    df = _deliveries(spark)
-    results = []
-    for i, per_run in enumerate([None, 1, 2]):
-        table = BatchTable(spark, f"{scratch}/t{i}", key=["record_id"])
-        assert table.merge(df, batches_per_run=per_run) == ["2026-01-01", "2026-01-02", "2026-01-03"]
-        assert table.merge(df) == []
-        latest = table.latest("loaded_at", "record_id long, person string, amount double, "
-                              "loaded_at timestamp")
-        results.append(sorted((r.record_id, r.person, r.amount, str(r.loaded_at))
-                              for r in latest.collect()))
-    assert results[0] == results[1] == results[2]
-    assert [r[0] for r in results[0]] == [1, 2, 3, 4]
-    assert results[0][1][3].startswith("2026-01-01")
-
-
-def test_unlogged_batch_stays_hidden(spark, scratch):
-    df = _deliveries(spark)
-    table = BatchTable(spark, f"{scratch}/t", key=["record_id"])
-    table.merge(df.where("batch = '2026-01-01'"))
-    # A run that wrote a batch but stopped before logging it.
-    (df.where("batch = '2026-01-02'").withColumn(PART_COL, F.lit(part_name(["2026-01-02"])))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART_COL).parquet(table.data_path))
-    ids = sorted(r.record_id for r in table.rows("record_id long, person string, amount double, "
-                                                 "loaded_at timestamp").collect())
-    assert ids == [1, 2]
-    assert table.pending_batches(df) == ["2026-01-02", "2026-01-03"]
+    for per_run in (None, 1, 2):
+        table = BatchTable(spark, f"{scratch}/{per_run}", {"sales": SALES})
+        merge_sales(table, _sales(spark, rows), per_run)
+        merge_sales(table, _sales(spark, rows), per_run)
+        assert table.rows("sales").count() == 5
+        assert _stored(table) == [(1, "p", 1.0, "2026-01-01 00"), (2, "q", 2.0, "2026-01-01 00"),
+                                  (3, None, None, "2026-01-02 00"), (4, "p", 4.0, "2026-01-03 00")]
+
+
+def test_late_sale_of_a_merged_day_is_merged(spark, scratch):
+    table = BatchTable(spark, scratch + "/t", {"sales": SALES})
+    merge_sales(table, _sales(spark, [(1, "p", 1.0, "2026-01-01 08:00:00")]))
+    merge_sales(table, _sales(spark, [(1, "p", 1.0, "2026-01-01 08:00:00"),
+                                      (2, "q", 2.0, "2026-01-01 09:00:00")]))
+    assert [r[0] for r in _stored(table)] == [1, 2]
+
+
+def _files(spark, rows):
+    return spark.createDataFrame(rows, "file_id long, t string").select(
+        "file_id", F.to_timestamp("t").alias("modified_at"))
+
+
+def _counts(table):
+    return {r.word: (r["count"], str(r.last_day)) for r in table.table().collect()}
+
+
+def test_word_counts_take_late_files_and_survive_stops_and_compaction(spark, scratch):
+    # Line (1, 1) is delivered twice; file 3 is listed late, for a day merged before.
+    lines = spark.createDataFrame([(1, 1, "a b"), (1, 1, "a b"), (2, 1, "b"), (3, 1, "a c"), (9, 1, "x")],
+                                  "file_id long, line_no long, line string")
+    first, all_files = [(1, "2026-01-01"), (2, "2026-01-02")], [
+        (1, "2026-01-01"), (2, "2026-01-02"), (3, "2026-01-01")]
+    table = IncrementalWordCounts(spark, scratch + "/t")
+    table.merge(_files(spark, first), lines, batches_per_run=1)
+    # A merge that wrote its counts and stopped before it was logged.
+    (spark.createDataFrame([("c", 1, None)], SCHEMAS["counts"])
+     .write.parquet(f"{table.stored.root}/counts/{PART_COL}=stopped"))
+    assert _counts(table) == {"a": (1, "2026-01-01"), "b": (2, "2026-01-02")}
+    table.compact()
+    table.merge(_files(spark, all_files), lines)
+    want = {"a": (2, "2026-01-01"), "b": (2, "2026-01-02"), "c": (1, "2026-01-01")}
+    assert _counts(table) == want
+    for _ in range(2):
+        table.compact()
+        assert _counts(table) == want
+        assert table.stored.rows("counts").count() == 3
+    table.merge(_files(spark, all_files), lines)
+    assert _counts(IncrementalWordCounts(spark, scratch + "/t")) == want
 
 
 def test_stream_word_counts_survive_restart(spark, scratch):
@@ -65,9 +98,23 @@ def test_stream_word_counts_survive_restart(spark, scratch):
         return spark.readStream.schema(schema).parquet(landing)
 
     arrive(first)
-    S.stream_word_counts(stream(), run, delay="1 day")
+    S.stream_word_counts(stream(), run)
     arrive(second)
-    S.stream_word_counts(stream(), run, delay="1 day")
-    S.stream_word_counts(stream(), run, delay="1 day")
+    S.stream_word_counts(stream(), run)
+    S.stream_word_counts(stream(), run)
     got = {r.word: r["count"] for r in S.word_counts_table(spark, run.output).collect()}
     assert got == {"a": 3, "b": 2, "c": 1}
+
+
+def test_streams_count_unordered_deliveries_at_any_batch_size(spark, scratch):
+    # Made-up sales over many days, in no order of time; record 7 is delivered twice.
+    rows = [(i, f"p{i % 3}", 1.0, f"2026-01-{1 + i * 7 % 28:02d}") for i in range(40)]
+    for i in range(8):
+        _sales(spark, rows[i::8] + rows[7:8] * (i == 2)).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/in")
+    for per_batch in (1, 2, 100):
+        run = S.StreamRun(f"{scratch}/ck{per_batch}", f"{scratch}/out{per_batch}")
+        S.stream_sales_totals(spark.readStream.schema(SALES).option("maxFilesPerTrigger", per_batch)
+                              .parquet(f"{scratch}/in"), run)
+        got = {r.person: r.n_sales for r in S.sales_totals_table(spark, run.output).collect()}
+        assert got == {"p0": 14, "p1": 13, "p2": 13}

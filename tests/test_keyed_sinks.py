@@ -168,3 +168,38 @@ def test_shard_template(spark):
                                "t string, i int, n int")
     got = [r[0] for r in df.select(shard_name(F.col("t"), F.col("i"), F.col("n"))).collect()]
     assert got == ["-00002-of-00024", "12-of-24"]
+
+
+def test_key_dirs_replace_only_what_is_written_in_any_session(spark, scratch):
+    from textkv.sinks.text import read_key_dirs, write_key_dirs
+
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    # The second key is the name that Spark gives to a null partition value.
+    keys = ["a", "__HIVE_DEFAULT_PARTITION__", "%5F__HIVE_DEFAULT_PARTITION__"]
+    try:
+        write_key_dirs(spark.createDataFrame([(k, "old") for k in keys], "key string, value string"),
+                       scratch + "/out", mode="overwrite")
+        write_key_dirs(spark.createDataFrame([("a", "new")], "key string, value string"),
+                       scratch + "/out", mode="overwrite")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    got = {r.key: r.line for r in read_key_dirs(spark, scratch + "/out").collect()}
+    assert got == {keys[0]: "new", keys[1]: "old", keys[2]: "old"}
+
+
+def test_long_names_fail_before_anything_is_replaced_or_are_shortened(spark, scratch):
+    import pytest
+
+    from textkv.sinks.named_files import read_named_files, write_named_files
+
+    def lines():
+        return sorted(r.line for r in read_named_files(spark, scratch + "/out").collect())
+
+    rows = spark.createDataFrame([("a", "1"), ("\u4e2d" * 100, "2")], "key string, value string")
+    write_named_files(rows.where("key = 'a'"), scratch + "/out", naming="{key}")
+    with pytest.raises(Exception, match="too long"):
+        write_named_files(rows, scratch + "/out", naming="{key}", mode="overwrite")
+    assert lines() == ["1"]
+    write_named_files(rows, scratch + "/out", naming="{key}", mode="overwrite", shorten=True)
+    assert lines() == ["1", "2"]

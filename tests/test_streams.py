@@ -28,10 +28,10 @@ def test_sales_totals_count_each_record_once_across_restarts(spark, scratch):
     _sales_rows(spark, [(1, "p", 1.5, "2026-01-01 10:00:00", "2026-01-01 10:05:00"),
                         (2, "q", 2.0, "2026-01-01 10:00:00", "2026-01-01 10:06:00"),
                         (3, None, 9.0, "2026-01-01 10:00:00", "2026-01-01 10:07:00")], landing)
-    S.stream_sales_totals(spark.readStream.schema(SALES).parquet(landing), run, delay="1 day")
+    S.stream_sales_totals(spark.readStream.schema(SALES).parquet(landing), run)
     _sales_rows(spark, [(2, "q", 2.0, "2026-01-01 10:00:00", "2026-01-01 10:06:00"),
                         (4, "p", None, "2026-01-02 10:00:00", "2026-01-02 10:05:00")], landing)
-    S.stream_sales_totals(spark.readStream.schema(SALES).parquet(landing), run, delay="1 day")
+    S.stream_sales_totals(spark.readStream.schema(SALES).parquet(landing), run)
     got = {r.person: (r.n_sales, r.n_amounts, r.total)
            for r in S.sales_totals_table(spark, run.output).collect()}
     assert got == {"p": (2, 1, 1.5), "q": (1, 1, 2.0)}

@@ -189,11 +189,23 @@ def combine_per_key(df: DataFrame, key: str, value: str, fn: CombineFn, output_s
     return out.withColumnRenamed("k", key)
 
 
+# A task hands its accumulators on after so many values, which bounds its memory.
+PARTIAL_VALUES = 1_000_000
+
+
 def _partial_step(fn: CombineFn):
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
+        def partial(accs: dict) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in accs], pa.string()),
+                 pa.array([s for _, s in accs], pa.int32()),
+                 pa.array([pickle.dumps(a) for a in accs.values()], pa.binary())],
+                names=["k", "s", "acc"])
+
         accs: dict = {}
+        values = 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -204,12 +216,12 @@ def _partial_step(fn: CombineFn):
                                   grouped.column("v_list").to_pylist()):
                 acc = accs.get((k, s))
                 accs[(k, s)] = fn.add_many(fn.create() if acc is None else acc, vals)
+            values += batch.num_rows
+            if values >= PARTIAL_VALUES:
+                yield partial(accs)
+                accs, values = {}, 0
         if accs:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k for k, _ in accs], pa.string()),
-                 pa.array([s for _, s in accs], pa.int32()),
-                 pa.array([pickle.dumps(a) for a in accs.values()], pa.binary())],
-                names=["k", "s", "acc"])
+            yield partial(accs)
     return run
 
 

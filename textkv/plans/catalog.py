@@ -31,4 +31,5 @@ PLANS = {
         "approx_distinct_words", "heavy_hitter_words", "approx_sale_quantiles",
         "sampled_word_count", "approx_distinct_sellers_daily")},
     "incremental_word_count_merge": incremental.incremental_word_count_merge,
+    "compact_word_count_table": incremental.compact_word_count_table,
 }

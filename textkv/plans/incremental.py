@@ -5,59 +5,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textkv.functions.text import utc_day_text
+from textkv.functions.text import utc_day
 from textkv.operators.lines import distinct_lines, explode_words
 from textkv.session import new_run_dir
-from textkv.sinks.batch_table import BatchTable
+from textkv.sinks.batch_table import BatchTable, in_batches
 from textkv.sources.tables import read_table
 
-COUNTS_SCHEMA = "word string, count bigint, last_day date"
+SCHEMAS = {"counts": "word string, count bigint, last_day date", "files": "file_id bigint"}
+
+
+def _by_word(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("count").cast("long").alias("count"),
+                                      F.max("last_day").alias("last_day"))
 
 
 class IncrementalWordCounts:
-    """A stored word-count table fed one listing date at a time.
+    """A stored word-count table that each listed file is counted into once.
 
-    Each date's counts are stored as that date's batch, and the files
-    counted in it are logged next to them; both writes replace only that
-    date, so a rerun or restart never counts a file twice.  The current
-    table adds up the batches: ``count`` sums, ``last_day`` is the latest
-    date whose files contain the word.
+    A merge stores its files' counts together with their ids, so a rerun or
+    restart counts no file twice and a file listed late is counted when it comes.
+    The current table adds up the merges.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.counts = BatchTable(spark, f"{root}/counts", key=["word"], batch_col="day")
-        self.files = BatchTable(spark, f"{root}/files", key=["file_id"], batch_col="day")
+        self.stored = BatchTable(spark, root, SCHEMAS)
 
     def merge(self, files: DataFrame, lines: DataFrame, batches_per_run: int | None = None) -> None:
-        """Merge every listing date of ``files`` not merged yet (``file_id, modified_at``)."""
-        dated = files.select("file_id", utc_day_text("modified_at").alias("day"))
-        # Pending dates come from the listing, a small table, checked against
-        # the counts' log, which decides what the table holds.
-        pending = self.counts.pending_batches(dated)
-        if not pending:
-            return
-        todo = dated.where(F.col("day").isin(pending))
-        words = explode_words(lines.join(todo, "file_id"), keep=["day"])
-        per_day = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
-        step = batches_per_run or len(pending)
-        for i in range(0, len(pending), step):
-            chunk = pending[i:i + step]
-            self.counts.merge(per_day, dedup=False, batches=chunk)
-            self.files.merge(todo, dedup=False, batches=chunk)
+        """Merge the files (``file_id, modified_at``) not merged yet, by listing date.
+
+        ``lines`` may hold repeated deliveries.  They are removed after the
+        lines of other files, so only the new files' lines are shuffled.
+        """
+        dated = files.groupBy("file_id").agg(F.max(utc_day("modified_at")).alias("day"))
+        todo = self.stored.unseen(dated, "files", ["file_id"])
+        days = [r.day for r in todo.select("day").distinct().orderBy("day").collect()]
+        for some in in_batches(days, batches_per_run):
+            # Files of another run's days are unaffected by what this loop commits.
+            new = todo.where(F.col("day").isin(some))
+            own = distinct_lines(lines.join(new, "file_id"), keep=["line", "day"])
+            counts = explode_words(own, keep=["day"]).groupBy("word").agg(
+                F.count(F.lit(1)).alias("count"), F.max("day").alias("last_day"))
+            self.stored.commit({"counts": counts, "files": new.select("file_id")})
+
+    def compact(self) -> None:
+        """Store one row per word in place of one per word and merge."""
+        self.stored.compact({"counts": _by_word})
 
     def table(self) -> DataFrame:
-        stored = self.counts.rows("word string, count bigint")
-        return stored.groupBy("word").agg(
-            F.sum("count").cast("long").alias("count"),
-            F.max(F.to_date("day")).alias("last_day"))
+        return _by_word(self.stored.rows("counts"))
+
+
+def _merged(spark: SparkSession, data_dir: str, root: str | None,
+            batches_per_run: int | None) -> IncrementalWordCounts:
+    table = IncrementalWordCounts(spark, root or new_run_dir(spark, "incremental"))
+    table.merge(read_table(spark, data_dir, "text_files").select("file_id", "modified_at"),
+                read_table(spark, data_dir, "text_lines"), batches_per_run=batches_per_run)
+    return table
 
 
 def incremental_word_count_merge(spark: SparkSession, data_dir: str, root: str | None = None,
                                  batches_per_run: int | None = None) -> DataFrame:
     """Merge the counts of listed files date by date and return the stored table."""
-    files = read_table(spark, data_dir, "text_files").select("file_id", "modified_at")
-    lines = distinct_lines(read_table(spark, data_dir, "text_lines"))
-    table = IncrementalWordCounts(spark, root or new_run_dir(spark, "incremental"))
-    table.merge(files, lines, batches_per_run=batches_per_run)
-    return table.table()
+    return _merged(spark, data_dir, root, batches_per_run).table()
+
+
+def compact_word_count_table(spark: SparkSession, data_dir: str, root: str | None = None,
+                             batches_per_run: int | None = 7) -> DataFrame:
+    """The stored table after merging in several runs and compacting it.
+
+    ``n_records`` is the number of stored records that hold the word: one.
+    """
+    table = _merged(spark, data_dir, root, batches_per_run)
+    table.compact()
+    stored = table.stored.rows("counts")
+    return stored.groupBy("word").agg(F.sum("count").cast("long").alias("count"),
+                                      F.max("last_day").alias("last_day"),
+                                      F.count(F.lit(1)).alias("n_records"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textkv.functions.naming import encode_key
 from textkv.functions.text import format_pair
 from textkv.operators.lines import count_words, distinct_lines
 from textkv.session import new_run_dir, shared_dir
@@ -28,19 +29,24 @@ def glob_regex(pattern: Column) -> Column:
     everything else literal (case-sensitive)."""
     escaped = F.regexp_replace(pattern, r"([\\.\^\$\|\(\)\[\]\{\}\+])", r"\\$1")
     starred = F.regexp_replace(escaped, r"\*", "[^/]*")
-    return F.concat(F.lit("^"), F.regexp_replace(starred, r"\?", "[^/]"), F.lit("$"))
+    return F.concat(F.lit("^"), F.regexp_replace(starred, r"\?", "[^/]"), F.lit(r"\z"))
 
 
 def glob_literal_dir(pattern: Column) -> Column:
-    """The pattern's leading directory without wildcards, ending in '/'."""
+    """The pattern's leading directory without wildcards, ending in '/'; '' if it has none."""
     return F.regexp_extract(pattern, r"^([^*?]*/)", 1)
 
 
 def path_dirs(path: Column) -> Column:
-    """Every leading directory of a path that ends in '/' (one per '/')."""
+    """Every leading directory of a path, from '' on; all others end in '/'."""
     parts = F.split(path, "/")
-    return F.transform(F.sequence(F.lit(1), F.size(parts) - 1),
-                       lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))
+    return F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: F.when(i == 0, "").otherwise(
+        F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))
+
+
+def path_depth(path: Column) -> Column:
+    """The number of '/' in a path or pattern; no wildcard stands for one."""
+    return F.size(F.split(path, "/"))
 
 
 def match_globs(patterns: DataFrame, files: DataFrame, pattern: str = "pattern",
@@ -49,20 +55,22 @@ def match_globs(patterns: DataFrame, files: DataFrame, pattern: str = "pattern",
 
     An equi-join on the pattern's literal leading directory against every
     leading directory of each path keeps the candidates to the files under
-    that directory (no pattern-by-file product); the regex then decides.
+    that directory and as deep as the pattern; the regex then decides.
     """
     pats = patterns.withColumn("_dir", glob_literal_dir(F.col(pattern))) \
-        .withColumn("_re", glob_regex(F.col(pattern)))
-    dirs = files.select("*", F.explode(path_dirs(F.col(path))).alias("_dir"))
-    joined = pats.join(dirs, "_dir")
-    return joined.where(F.regexp_like(F.col(path), F.col("_re"))).drop("_dir", "_re")
+        .withColumn("_re", glob_regex(F.col(pattern))) \
+        .withColumn("_depth", path_depth(F.col(pattern)))
+    dirs = files.select("*", F.explode(path_dirs(F.col(path))).alias("_dir"),
+                        path_depth(F.col(path)).alias("_depth"))
+    joined = pats.join(dirs, ["_dir", "_depth"])
+    return joined.where(F.regexp_like(F.col(path), F.col("_re"))).drop("_dir", "_re", "_depth")
 
 
 def resolved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-count runs with input, output, matched file count and error."""
     runs = read_table(spark, data_dir, "job_runs").where(F.lower("job_name") == "wordcount")
-    inp = F.regexp_replace("input_pattern", r"^\s+|\s+$", "")
-    staged = F.concat(F.regexp_replace("staging_location", "/$", ""), F.lit("/counts.txt"))
+    inp = F.regexp_replace("input_pattern", r"^\s+|\s+\z", "")
+    staged = F.concat(F.regexp_replace("staging_location", r"/\z", ""), F.lit("/counts.txt"))
     out = F.when(F.col("output").isNotNull() & (F.col("output") != ""), F.col("output")) \
         .otherwise(staged)
     runs = runs.select("run_id", inp.alias("input"), out.alias("output"))
@@ -102,9 +110,12 @@ def run_word_counts(spark: SparkSession, data_dir: str, output_root: str | None
     files = read_table(spark, data_dir, "text_files").select("file_id", "path")
     run_files = match_globs(runs.select("run_id", "input", "output"), files, pattern="input") \
         .select("run_id", "output", "file_id")
-    lines = distinct_lines(read_table(spark, data_dir, "text_lines"))
-    counts = count_words(lines.join(run_files.select("run_id", "file_id"), "file_id"),
-                         by=["run_id"])
+    # Many runs match the same files: each file is counted once, and runs add up its counts.
+    matched = run_files.select("file_id").distinct()
+    lines = read_table(spark, data_dir, "text_lines").join(matched, "file_id", "left_semi")
+    per_file = count_words(distinct_lines(lines), by=["file_id"])
+    counts = per_file.join(run_files.select("run_id", "file_id"), "file_id").groupBy(
+        "run_id", "word").agg(F.sum("count").cast("long").alias("count"))
     shared_dir(spark)
     # Stored once: both the written lines and the returned rows read it.
     counts = counts.checkpoint()
@@ -168,8 +179,27 @@ def temp_file_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_temp.join(runs, "run_id", "left_semi")
 
 
-def resume_stopped_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_stopped_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Finish stopped or failed route exports: write the keys that lack a final file.
+
+    Returns ``run_id, route_key`` for each file written.  Files that an
+    interrupted run finished stay as they are, so afterwards every key of a run
+    has one final file.  New files are named after their key, in a folder for each
+    run; a key whose payloads are all null has nothing to write.
+    """
+    missing = unfinished_keys(spark, data_dir).checkpoint()
+    records = read_table(spark, data_dir, "routed_records").where(F.col("payload").isNotNull())
+    rows = records.select("route_key", "payload").join(missing, "route_key").select(
+        F.concat_ws(":", "run_id", "route_key").alias("key"), F.col("payload").alias("value"),
+        F.concat(F.lit("run_id="), F.col("run_id"), F.lit("/key-"), encode_key("route_key"),
+                 F.lit(".txt")).alias("name"))
+    write_named_files(rows, output or new_run_dir(spark, "resumed"), names="name", mode="append")
+    return missing
+
+
+def unfinished_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For stopped or failed route exports: the keys still without a final file."""
+    shared_dir(spark)
     runs = read_table(spark, data_dir, "job_runs").where(
         (F.lower("job_name") == "route-export") & F.lower("status").isin("stopped", "failed"))
     # Run ids of interrupted exports are job metadata, one per run.

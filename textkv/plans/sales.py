@@ -15,8 +15,8 @@ from textkv.functions.text import utc_day, utc_day_text
 from textkv.operators.keyed import Fanout, MeanOf, combine_per_key, sum_per_key
 from textkv.operators.udfs import apply_scalar, format_count_udf
 from textkv.session import new_run_dir
-from textkv.sources.tables import read_table
-from textkv.sinks.batch_table import BatchTable
+from textkv.sources.tables import SCHEMAS, read_table
+from textkv.sinks.batch_table import BatchTable, in_batches
 
 HOT_PERSON_FANOUT = {"rep-0qz7": 32}
 
@@ -119,23 +119,36 @@ def sales_merge_by_record(spark: SparkSession, data_dir: str, table_dir: str | N
                           batches_per_run: int | None = None) -> DataFrame:
     """Merge the daily delivery batches into a table keyed by ``record_id``.
 
-    Batches are the UTC dates of ``loaded_at``.  The table records which
-    batches it holds, so rerunning or restarting merges no batch twice;
-    ``batches_per_run`` merges the pending batches in several runs.
+    Batches are the UTC dates of ``loaded_at``; ``batches_per_run`` merges them
+    in several runs.  See :func:`merge_sales`.
     """
-    sales = read_table(spark, data_dir, "sales_records").withColumn(
-        "batch", utc_day_text("loaded_at"))
-    table = BatchTable(spark, table_dir or new_run_dir(spark, "sales-table"), key=["record_id"])
-    table.merge(sales, batches_per_run=batches_per_run)
-    schema = "record_id bigint, person string, amount double, sold_at timestamp, loaded_at timestamp"
-    return table.latest("loaded_at", schema).select(
-        "record_id", "person", "amount", "sold_at", "loaded_at")
+    table = BatchTable(spark, table_dir or new_run_dir(spark, "sales-table"),
+                       {"sales": SCHEMAS["sales_records"]})
+    merge_sales(table, read_table(spark, data_dir, "sales_records"), batches_per_run)
+    return stored_sales(table)
+
+
+def merge_sales(table: BatchTable, sales: DataFrame, batches_per_run: int | None = None) -> None:
+    """Merge the deliveries that ``table`` doesn't hold yet, whatever day they came on."""
+    new = table.unseen(sales, "sales", ["record_id", "loaded_at"]).withColumn(
+        "day", utc_day("loaded_at"))
+    days = [r.day for r in new.select("day").distinct().orderBy("day").collect()]
+    for some in in_batches(days, batches_per_run):
+        # Repeated deliveries are exact copies.
+        table.commit({"sales": new.where(F.col("day").isin(some)).drop("day").distinct()})
+
+
+def stored_sales(table: BatchTable) -> DataFrame:
+    """One row per ``record_id``: its earliest delivery."""
+    first = table.rows("sales").groupBy("record_id").agg(
+        F.min_by(F.struct("person", "amount", "sold_at", "loaded_at"), "loaded_at").alias("row"))
+    return first.select("record_id", "row.*")
 
 
 def person_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller keys equal after trimming spaces and folding A-Z to a-z, with their spellings."""
     sales = read_table(spark, data_dir, "sales_records").where(F.col("person").isNotNull())
-    norm = F.translate(F.regexp_replace("person", r"^ +| +$", ""),
+    norm = F.translate(F.regexp_replace("person", r"^ +| +\z", ""),
                        "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     per_person = sales.groupBy("person").agg(F.count(F.lit(1)).alias("n"))
     grouped = per_person.groupBy(norm.alias("norm")).agg(

@@ -1,108 +1,91 @@
-"""A stored table fed by named batches, each merged exactly once.
-
-Rows are kept in Parquet.  Each merge run takes the pending batches (or a
-given number of them), writes their rows as one partition named after those
-batches, and then appends the batch names with that partition's name to a
-log next to the data.  Readers see only the partitions named in the log:
-
-* batches already in the log are never merged again, so reruns and restarts
-  count nothing twice;
-* a run that stopped after writing but before logging leaves a partition no
-  reader sees; the next run rewrites the same batches (into the same
-  partition when it groups them the same way) and logs them.
-
-One partition per run keeps the commit cost independent of the number of
-batches in the run.  The merged view is computed on read:
-:meth:`BatchTable.latest` keeps one row per key (an upsert),
-:meth:`BatchTable.rows` gives the stored rows for an additive merge such as
-summing counts.  Reading is one scan and one shuffle on the key.
+"""A stored table that batches are merged into, each row once.
+
+A merge writes the rows that the table doesn't hold yet into a part of its own
+and then adds the part to a log.  Readers see only logged parts, so:
+
+* what decides is the row (a sale, a file), not the day it came with: a late
+  delivery for a day merged long ago is merged like any other;
+* several data sets written by one merge, such as counts and the files counted,
+  become visible together;
+* a merge that stopped before logging leaves nothing that a reader sees, and the
+  next one merges the same rows again.
+
+Compaction writes all rows as one new part that stands for the parts before it.
+Merges into one table must not run at the same time.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "batch string, part string"
-PART_COL = "merge_part"
+from textkv.sources.tables import read_or_empty
 
-
-def part_name(batches: list[str]) -> str:
-    """Partition name of a merge run: a digest of its batch names."""
-    return hashlib.sha1("\n".join(batches).encode("utf-8")).hexdigest()[:20]
+LOG_SCHEMA = "number bigint, part string, replaces_earlier boolean"
+PART_COL = "merge_part"
 
 
 class BatchTable:
-    def __init__(self, spark: SparkSession, root: str, key: list[str], batch_col: str = "batch"):
+    """``schemas`` names the table's data sets and their columns."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
-        self.batch_col = batch_col
-        self.data_path = f"{self.root}/data"
-        self.log_path = f"{self.root}/batches"
-
-    def merged_batches(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-
-    def pending_batches(self, df: DataFrame) -> list[str]:
-        """Batch names present in ``df`` and not yet merged, in ascending order.
-
-        One name per batch (a day, a listing date) reaches the driver.
-        """
-        present = df.select(F.col(self.batch_col).cast("string").alias("batch")).distinct()
-        todo = present.join(self.merged_batches().select("batch"), "batch", "left_anti")
-        return [r.batch for r in todo.orderBy("batch").collect()]
-
-    def merge(self, df: DataFrame, batches_per_run: int | None = None,
-              dedup: bool = True, batches: list[str] | None = None) -> list[str]:
-        """Merge the pending batches of ``df``; return the batches merged.
-
-        With ``batches_per_run`` the batches are merged in several runs of
-        that many batches, in order (as a scheduled job would).  ``batches``
-        gives the pending batch names when the caller knows them cheaply.
-        """
-        batch_col = self.batch_col
-        pending = self.pending_batches(df) if batches is None else batches
-        step = batches_per_run or max(len(pending), 1)
-        for i in range(0, len(pending), step):
-            chunk = pending[i:i + step]
-            part = part_name(chunk)
-            rows = df.where(F.col(batch_col).cast("string").isin(chunk))
-            if dedup:
-                # Repeated deliveries are exact copies: drop repeated rows.
-                rows = rows.distinct()
-            (rows.withColumn(batch_col, F.col(batch_col).cast("string"))
-             .withColumn(PART_COL, F.lit(part))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PART_COL).parquet(self.data_path))
-            log = self.spark.createDataFrame([(b, part) for b in chunk], LOG_SCHEMA)
-            log.coalesce(1).write.mode("append").parquet(self.log_path)
-        return pending
-
-    def rows(self, schema: str | None = None) -> DataFrame:
-        """Every stored row of the logged merge runs.
-
-        ``schema`` lists the stored columns other than the batch column.  The
-        log holds one row per batch, so it is joined by broadcast.
+        self.schemas = schemas
+        self._own_parts: list[str] = []
+
+    def _log(self) -> list:
+        """One row per merge since the table was last compacted, in order."""
+        log = sorted(read_or_empty(self.spark, LOG_SCHEMA, f"{self.root}/log").collect())
+        starts = [i for i, r in enumerate(log) if r.replaces_earlier]
+        return log[starts[-1]:] if starts else log
+
+    def commit(self, frames: dict[str, DataFrame], replaces_earlier: bool = False) -> None:
+        """Add the rows of ``frames`` (by data set) to the table in one step."""
+        log, part = self._log(), uuid.uuid4().hex
+        for name, frame in frames.items():
+            frame.write.parquet(self._folder(name, part))
+        self._own_parts.append(part)
+        number = log[-1].number + 1 if log else 0
+        entry = self.spark.createDataFrame([(number, part, replaces_earlier)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
+    def _folder(self, name: str, part: str) -> str:
+        return f"{self.root}/{name}/{PART_COL}={part}"
+
+    def rows(self, name: str) -> DataFrame:
+        """Every row of a data set; parts that aren't logged are not read."""
+        parts = [r.part for r in self._log()]
+        stored = read_or_empty(self.spark, f"{self.schemas[name]}, {PART_COL} string",
+                               f"{self.root}/{name}")
+        return stored.where(F.col(PART_COL).isin(parts)).drop(PART_COL)
+
+    def unseen(self, df: DataFrame, name: str, key: list[str]) -> DataFrame:
+        """The rows of ``df`` whose ``key`` no row of the data set has."""
+        return df.join(self.rows(name).select(key), key, "left_anti")
+
+    def compact(self, combine: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Replace all parts by one, each data set passed through its ``combine`` function.
+
+        The parts that this object wrote are removed then.  Those of earlier runs
+        are no longer read, but left for the table's owner to remove.
         """
-        full = f"{schema}, {self.batch_col} string, {PART_COL} string" if schema else None
-        reader = self.spark.read.schema(full) if full else self.spark.read
-        try:
-            stored = reader.parquet(self.data_path)
-        except Exception:
-            return self.spark.createDataFrame([], full)
-        logged = self.merged_batches().select(F.col("part").alias(PART_COL)).distinct()
-        return stored.join(F.broadcast(logged), PART_COL, "left_semi").drop(PART_COL)
-
-    def latest(self, order_by: str, schema: str | None = None) -> DataFrame:
-        """One row per key: the row with the smallest ``order_by`` value."""
-        stored = self.rows(schema)
-        others = [c for c in stored.columns if c not in self.key]
-        picked = stored.groupBy(*self.key).agg(
-            F.min_by(F.struct(*others), F.col(order_by)).alias("_row"))
-        return picked.select(*self.key, "_row.*")
+        import pyarrow.fs as pafs
+
+        replaced = list(self._own_parts)
+        self.commit({name: combine.get(name, lambda rows: rows)(self.rows(name))
+                     for name in self.schemas}, replaces_earlier=True)
+        self._own_parts = self._own_parts[len(replaced):]
+        for folder in [self._folder(name, part) for name in self.schemas for part in replaced]:
+            fs, path = (pafs.FileSystem.from_uri(folder) if "://" in folder
+                        else (pafs.LocalFileSystem(), folder))
+            fs.delete_dir(path)
+
+
+def in_batches(values: list, per_run: int | None) -> list[list]:
+    """``values`` in runs of ``per_run`` (all in one if None)."""
+    step = per_run or max(1, len(values))
+    return [values[i:i + step] for i in range(0, len(values), step)]

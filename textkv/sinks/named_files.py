@@ -37,13 +37,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, WriterCommitMessage)
 
 from textkv.functions.naming import (extension_text, key_file_name_text, shard_name_text,
-                                     visible_name_text)
+                                     short_name_text, visible_name_text)
 from textkv.session import ship_package
+from textkv.sources.tables import read_or_empty
 
 FORMAT = "textkv_named_files"
 MANIFEST_DIR = "_manifest"
 MANIFEST_SCHEMA = "token string, uid string, filename string, key string, n_values bigint, n_lines bigint"
 MOVE_THREADS = 16
+MAX_NAME_BYTES = 255
 _REGISTERED: set[int] = set()
 
 
@@ -76,6 +78,7 @@ class NamedFilesWriter(DataSourceArrowWriter):
         self.naming = _opt(options, "naming") or "{key}-{uid}"
         self.extension = _opt(options, "extension")
         self.shard_template = _opt(options, "shard_template")
+        self.shorten = bool(_opt(options, "shorten"))
         self.overwrite = overwrite
 
     def _staging(self) -> str:
@@ -129,6 +132,8 @@ class NamedFilesWriter(DataSourceArrowWriter):
                     name = key
                 else:
                     name = key_file_name_text(self.prefix, self.naming, key, self.extension, uid)
+                    if self.shorten:
+                        name = short_name_text(name, key, self.extension, MAX_NAME_BYTES)
                 if current is None or current[0] != name:
                     close()
                     if name in seen:
@@ -166,10 +171,14 @@ class NamedFilesWriter(DataSourceArrowWriter):
         if len(set(names)) != len(names):
             self._remove_staging()
             raise ValueError("two files of one write got the same final name")
+        # A name that the store refuses would stop the commit halfway.
+        long = [n for n in names if max(len(part.encode("utf-8")) for part in n.split("/")) > MAX_NAME_BYTES]
+        if long:
+            self._remove_staging()
+            raise ValueError(f"{len(long)} file names are too long, such as {long[0][:80]!r}...; "
+                             "write with shorten=True")
         fs, root = _fs(self.root)
         manifest_dir = f"{root}/{MANIFEST_DIR}"
-        if self.overwrite:
-            self._remove_previous(fs, root, manifest_dir, set(names))
         parents = {f"{root}/{name}".rsplit("/", 1)[0] for name in names}
         for parent in parents:
             fs.create_dir(parent, recursive=True)
@@ -187,6 +196,9 @@ class NamedFilesWriter(DataSourceArrowWriter):
             "n_lines": pa.array([f[5] for f in files], pa.int64()),
         })
         pq.write_table(table, f"{manifest_dir}/manifest-{self.token}.parquet", filesystem=fs)
+        # Earlier files go last, when everything that replaces them is in place.
+        if self.overwrite:
+            self._remove_previous(fs, root, manifest_dir, set(names))
         self._remove_staging()
 
     def _remove_previous(self, fs, root: str, manifest_dir: str, keep: set[str]) -> None:
@@ -269,7 +281,7 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
                       extension: str | None = None, header: str | None = None,
                       footer: str | None = None, shard_template: str | None = None,
                       mode: str = "error", num_partitions: int | None = None,
-                      names: str | None = None) -> DataFrame:
+                      names: str | None = None, shorten: bool = False) -> DataFrame:
     """Write one file per distinct ``key`` under ``root`` and return this write's manifest.
 
     Names are ``prefix + naming + ext`` with ``{key}`` percent-encoded and
@@ -280,7 +292,9 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
     refuses an existing output, "overwrite" replaces the files of earlier
     writes recorded in its manifest, "append" adds files.  ``names`` names a
     column of ``df`` that holds each row's file name relative to ``root``
-    instead (one name per key).
+    instead (one name per key).  ``shorten`` ends names that are too long for a
+    file system with a hash of the key; without it such a name fails the write
+    before anything is published.
     """
     if mode not in ("error", "errorifexists", "overwrite", "append"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -311,6 +325,7 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
      .option("naming", json.dumps(naming))
      .option("extension", json.dumps(extension))
      .option("shard_template", json.dumps(shard_template))
+     .option("shorten", json.dumps(shorten))
      .save(root))
     return read_manifest(spark, root, token)
 
@@ -318,10 +333,7 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
 def read_manifest(spark: SparkSession, root: str, token: str | None = None) -> DataFrame:
     """The manifest of the writes under ``root`` (only write ``token`` if given)."""
     path = f"{root.rstrip('/')}/{MANIFEST_DIR}"
-    try:
-        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-    except Exception:
-        manifest = spark.createDataFrame([], MANIFEST_SCHEMA)
+    manifest = read_or_empty(spark, MANIFEST_SCHEMA, path)
     if token is not None:
         manifest = manifest.where(F.col("token") == token)
     return manifest

@@ -6,6 +6,7 @@ lets Spark prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -43,3 +44,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Read a stored Parquet table, or no rows if nothing was written to ``path`` yet.
+
+    Any other fault is raised: taking it for an empty table would merge again
+    what the table already holds.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -5,10 +5,11 @@ folder, a queue), a checkpoint location and an output location, and runs
 until the available input is processed (``availableNow``).  Stopping and
 restarting with the same checkpoint continues where the job left off.
 
-Repeated deliveries are exact copies, so they share their event time
-(``read_at``, ``loaded_at``).  De-duplicating on the key together with that
-time, under a watermark, is therefore exact, and the dedup state is dropped
-once the watermark passes, so it stays bounded however long the stream runs.
+Running totals count every delivery, however late or out of order it comes, so
+repeated deliveries are found by key alone, without a watermark: a watermark
+would also drop first deliveries behind it.  The keys seen stay in the state
+store, which therefore grows with the number of distinct records; keep it in
+RocksDB, on disk.  Only the hourly sales close behind a watermark, on purpose.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textkv.functions.text import is_blank, utc_day
-from textkv.operators.lines import explode_words
+from textkv.operators.lines import distinct_lines, explode_words
 from textkv.streaming.tables import EpochTable
 
 
@@ -40,21 +41,19 @@ def _run(query_writer, checkpoint: str, name: str | None = None) -> None:
         raise query.exception()
 
 
-def unique_lines(lines: DataFrame, delay: str) -> DataFrame:
+def unique_lines(lines: DataFrame) -> DataFrame:
     """Lines with repeated deliveries of one (file_id, line_no) dropped."""
-    return (lines.withWatermark("read_at", delay)
-            .dropDuplicates(["file_id", "line_no", "read_at"]))
+    return lines.dropDuplicates(["file_id", "line_no"])
 
 
-def unique_sales(sales: DataFrame, delay: str) -> DataFrame:
+def unique_sales(sales: DataFrame) -> DataFrame:
     """Sales with repeated deliveries of one record_id dropped."""
-    return (sales.withWatermark("loaded_at", delay)
-            .dropDuplicates(["record_id", "loaded_at"]))
+    return sales.dropDuplicates(["record_id"])
 
 
-def stream_word_counts(lines: DataFrame, run: StreamRun, delay: str = "1 hour") -> None:
+def stream_word_counts(lines: DataFrame, run: StreamRun) -> None:
     """Keep running case-sensitive word counts; each batch upserts the words it changed."""
-    counts = explode_words(unique_lines(lines, delay)).groupBy("word").agg(
+    counts = explode_words(unique_lines(lines)).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
     table = EpochTable(run.output, ["word"])
     _run(counts.writeStream.outputMode("update").foreachBatch(table.write_batch), run.checkpoint)
@@ -64,9 +63,9 @@ def word_counts_table(spark: SparkSession, output: str) -> DataFrame:
     return EpochTable(output, ["word"]).latest(spark, "word string, count bigint")
 
 
-def stream_blank_lines(lines: DataFrame, run: StreamRun, delay: str = "1 hour") -> None:
+def stream_blank_lines(lines: DataFrame, run: StreamRun) -> None:
     """Keep per-file counts of non-null and blank lines."""
-    per_file = unique_lines(lines, delay).groupBy("file_id").agg(
+    per_file = unique_lines(lines).groupBy("file_id").agg(
         F.count("line").alias("n_lines"),
         F.count_if(is_blank("line")).cast("long").alias("empty_lines"))
     table = EpochTable(run.output, ["file_id"])
@@ -78,9 +77,9 @@ def blank_lines_table(spark: SparkSession, output: str) -> DataFrame:
         spark, "file_id bigint, n_lines bigint, empty_lines bigint")
 
 
-def stream_sales_totals(sales: DataFrame, run: StreamRun, delay: str = "1 hour") -> None:
+def stream_sales_totals(sales: DataFrame, run: StreamRun) -> None:
     """Keep per-person sale counts and totals, each record_id once; upsert per batch."""
-    totals = unique_sales(sales, delay).where(F.col("person").isNotNull()).groupBy("person").agg(
+    totals = unique_sales(sales).where(F.col("person").isNotNull()).groupBy("person").agg(
         F.count(F.lit(1)).alias("n_sales"), F.count("amount").alias("n_amounts"),
         F.sum("amount").alias("total"))
     table = EpochTable(run.output, ["person"])
@@ -163,32 +162,33 @@ def keyed_files_manifest(spark: SparkSession, output: str) -> DataFrame:
     return EpochTable(f"{output}/manifest").rows(spark, "route_key string, n_values bigint")
 
 
-def stream_new_files_word_counts(files: DataFrame, lines: DataFrame, run: StreamRun,
-                                 delay: str = "1 day") -> None:
+def stream_new_files_word_counts(files: DataFrame, lines: DataFrame, run: StreamRun) -> None:
     """Count the words of each newly listed file as it appears.
 
     ``files`` streams the listing (``file_id, modified_at``); ``lines`` is the
-    lines table (one row per line key).  Each batch counts the words of its
-    new files and stores them, with the file ids, as that batch's rows; the
-    running counts are their sum.  A file listed again is skipped.
+    lines table, which may hold repeated deliveries.  Each batch counts the
+    words of its new files and stores them, with the file ids, as that batch's
+    rows; the running counts are their sum.  A file listed again is skipped, one
+    listed late is not.
     """
-    new_files = files.withWatermark("modified_at", delay).dropDuplicates(["file_id", "modified_at"])
     counts = EpochTable(f"{run.output}/counts")
     seen = EpochTable(f"{run.output}/files")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         done = seen.rows(spark, "file_id bigint").where(F.col("epoch") != epoch_id)
-        fresh = batch.select("file_id", utc_day("modified_at").alias("day")) \
+        fresh = batch.groupBy("file_id").agg(F.max(utc_day("modified_at")).alias("day")) \
             .join(done.select("file_id"), "file_id", "left_anti").persist()
-        words = explode_words(lines.join(fresh, "file_id"), keep=["day"])
+        # Repeats are removed among the new files' lines only.
+        own = distinct_lines(lines.join(fresh, "file_id"), keep=["line", "day"])
+        words = explode_words(own, keep=["day"])
         per_word = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"),
                                              F.max("day").alias("last_day"))
         counts.write_batch(per_word, epoch_id)
         seen.write_batch(fresh.select("file_id"), epoch_id)
         fresh.unpersist()
 
-    _run(new_files.writeStream.foreachBatch(write), run.checkpoint)
+    _run(files.writeStream.foreachBatch(write), run.checkpoint)
 
 
 def new_files_word_counts_table(spark: SparkSession, output: str) -> DataFrame:

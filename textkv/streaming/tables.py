@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textkv.sources.tables import read_or_empty
+
 
 class EpochTable:
     """Rows written per micro-batch, read back as the latest row per key or as all rows."""
@@ -25,10 +27,7 @@ class EpochTable:
          .partitionBy("epoch").parquet(self.path))
 
     def rows(self, spark: SparkSession, schema: str) -> DataFrame:
-        try:
-            return spark.read.schema(f"{schema}, epoch bigint").parquet(self.path)
-        except Exception:
-            return spark.createDataFrame([], f"{schema}, epoch bigint")
+        return read_or_empty(spark, f"{schema}, epoch bigint", self.path)
 
     def latest(self, spark: SparkSession, schema: str) -> DataFrame:
         """The most recent row of each key (an upsert applied on read)."""
