@@ -12,7 +12,9 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from textkv.session import ship_package
 
 DOCS_PER_GROUP = 4000
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 1_500_000
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -39,16 +41,30 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        # The vocabulary is lower-case; only ASCII is lower-cased alike everywhere.
+        split = [(text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+                 for text in texts]
         if len(self.known) > WORDS_KEPT:
             self.known = {}
-        new = list(set().union(*split).difference(self.known))
-        for word, got in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, "<u4").tobytes()
+        self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _learn(self, new: set[str]) -> None:
+        # A single full stop or comma after a letter is a token of its own, so such
+        # words need no encoding of theirs.
+        stems = {w: w[:-1] for w in new if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()}
+        whole = list(((new - stems.keys()) | set(stems.values()) | {".", ","}) - self.known.keys())
+        for word, got in zip(whole, self.tokenizer.encode_batch(whole, add_special_tokens=False)):
+            self.known[word] = np.array(got.ids, "<u4").tobytes()
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[-1]]
+
+
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_file: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share, with the words it knows."""
+    return WordEncoder(tokenizer_file)
+
 
 class OpenWindows:
     """Windows with room left, by remaining capacity, in a segment tree.
@@ -114,7 +130,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator) -> Iterator:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = encoder_for(tokenizer_file)
         for batch in batches:
             # Few texts at a time: their words are held as Python strings.
             for low in range(0, batch.num_rows, 256):
