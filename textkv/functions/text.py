@@ -61,6 +61,11 @@ def utc_day(ts: Column | str) -> Column:
         F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc_week(ts: Column | str) -> Column:
+    """The Monday on or before the UTC date of a timestamp."""
+    return F.date_sub(utc_day(ts), F.weekday(utc_day(ts)))
+
+
 def utc_day_text(ts: Column | str) -> Column:
     """:func:`utc_day` as ``yyyy-MM-dd`` text."""
     return utc_day(ts).cast("string")

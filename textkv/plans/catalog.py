@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from textkv.plans import estimates, incremental, jobs, routing, runs, sales, words
+from textkv.plans import (estimates, incremental, jobs, line_records, routing, runs, sales, sellers,
+                          vocabulary, words)
 
 PLANS = {
     **{name: getattr(words, name) for name in (
@@ -26,7 +27,11 @@ PLANS = {
         "duplicate_delivery_report", "sales_merge_by_record", "person_key_variants")},
     **{name: getattr(runs, name) for name in (
         "resolve_run_paths", "run_word_counts", "run_write_summary", "finalize_write_attempts",
-        "temp_file_cleanup", "resume_stopped_write")},
+        "temp_file_cleanup", "resume_stopped_write", "overwritten_run_outputs")},
+    **{name: getattr(vocabulary, name) for name in (
+        "search_text_files", "trending_words", "spelling_suggestions")},
+    **{name: getattr(line_records, name) for name in ("log_message_patterns", "text_table_load")},
+    **{name: getattr(sellers, name) for name in ("sales_ledger", "seller_retention")},
     **{name: getattr(estimates, name) for name in (
         "approx_distinct_words", "heavy_hitter_words", "approx_sale_quantiles",
         "sampled_word_count", "approx_distinct_sellers_daily")},

@@ -8,7 +8,7 @@ gathered twice) share ``result_id`` and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textkv.functions.naming import encode_key
@@ -66,14 +66,17 @@ def match_globs(patterns: DataFrame, files: DataFrame, pattern: str = "pattern",
     return joined.where(F.regexp_like(F.col(path), F.col("_re"))).drop("_dir", "_re", "_depth")
 
 
+def run_output() -> Column:
+    """Where a run writes: its output, else a file in its staging location, else null."""
+    staged = F.concat(F.regexp_replace("staging_location", r"/\z", ""), F.lit("/counts.txt"))
+    return F.when(F.col("output").isNotNull() & (F.col("output") != ""), F.col("output")).otherwise(staged)
+
+
 def resolved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-count runs with input, output, matched file count and error."""
     runs = read_table(spark, data_dir, "job_runs").where(F.lower("job_name") == "wordcount")
     inp = F.regexp_replace("input_pattern", r"^\s+|\s+\z", "")
-    staged = F.concat(F.regexp_replace("staging_location", r"/\z", ""), F.lit("/counts.txt"))
-    out = F.when(F.col("output").isNotNull() & (F.col("output") != ""), F.col("output")) \
-        .otherwise(staged)
-    runs = runs.select("run_id", inp.alias("input"), out.alias("output"))
+    runs = runs.select("run_id", inp.alias("input"), run_output().alias("output"))
     files = read_table(spark, data_dir, "text_files").select("file_id", "path")
     matches = match_globs(runs.where(F.col("input").isNotNull()).select("run_id", "input"),
                           files, pattern="input")
@@ -93,18 +96,18 @@ def resolve_run_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved_runs(spark, data_dir)
 
 
-def output_location(uri: Column) -> Column:
-    """Where a run's output URI lands under a local root: scheme removed; a
-    prefix ending in '/' gets a ``part-00000`` file."""
-    rel = F.regexp_replace(uri, "^[A-Za-z][A-Za-z0-9+.-]*://", "")
-    return F.when(rel.endswith("/"), F.concat(rel, F.lit("part-00000"))).otherwise(rel)
+def output_location(uri: Column, run_id: Column) -> Column:
+    """The file of a run under a local root: below its output URI without the scheme, in
+    a folder of its own, since several runs may share an output."""
+    rel = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*://|/\z", "")
+    return F.concat(rel, F.lit("/run_id="), run_id.cast("string"), F.lit("/part-00000"))
 
 
 def run_word_counts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Word counts of every startable run over the files its pattern matches.
 
-    Each run's 'word: count' lines are written under ``output_root`` in a
-    ``run_id=<id>/`` folder followed by the run's resolved output location.
+    Each run's 'word: count' lines are written under ``output_root``, at the
+    run's resolved output, in a ``run_id=<id>/`` folder.
     """
     runs = resolved_runs(spark, data_dir).where(F.col("error").isNull())
     files = read_table(spark, data_dir, "text_files").select("file_id", "path")
@@ -124,8 +127,7 @@ def run_word_counts(spark: SparkSession, data_dir: str, output_root: str | None
     to_write = counts.join(outputs, "run_id").select(
         F.col("run_id").cast("string").alias("key"),
         format_pair("word", "count").alias("value"),
-        F.concat(F.lit("run_id="), F.col("run_id").cast("string"), F.lit("/"),
-                 output_location(F.col("output"))).alias("name"))
+        output_location(F.col("output"), F.col("run_id")).alias("name"))
     write_named_files(to_write, root, key="key", value="value", names="name", mode="append")
     return counts.select("run_id", "word", "count")
 
@@ -169,16 +171,32 @@ def finalize_write_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temp_file_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temporary files of finished runs: one row per (run, temp path), with whether
-    one of its attempts was finalized.  The list is what a cleanup may delete; a
-    path whose attempt was finalized is flagged so it is never deleted as temporary."""
-    runs = read_table(spark, data_dir, "job_runs").where(F.lower("status") != "running") \
-        .select("run_id")
-    per_temp = _attempts(spark, data_dir).groupBy("run_id", "temp_path").agg(
+    one of its attempts was finalized.  The list is what a cleanup may delete.  Runs
+    can share a path; one that a running run may be writing to isn't listed."""
+    all_runs = read_table(spark, data_dir, "job_runs").select("run_id", F.lower("status").alias("status"))
+    runs = all_runs.where("status != 'running'")
+    attempts = _attempts(spark, data_dir)
+    in_use = attempts.join(all_runs.where("status = 'running'"), "run_id", "left_semi").select("temp_path")
+    per_temp = attempts.join(in_use, "temp_path", "left_anti").groupBy("run_id", "temp_path").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(F.col("state") == "final").alias("has_final"))
     return per_temp.join(runs, "run_id", "left_semi")
 
 
+def overwritten_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose output a later run wrote to as well, and whether the two ran at once."""
+    runs = read_table(spark, data_dir, "job_runs").withColumn("output", run_output()).where("output IS NOT NULL")
+    order = Window.partitionBy("output").orderBy("submitted_at", "run_id")
+    rows = runs.select(
+        "run_id", "output", "ended_at", F.lead("run_id").over(order).alias("next_run_id"),
+        # The next run is the first of all later ones to start.
+        F.lead("submitted_at").over(order).alias("next_start"),
+        (F.count(F.lit(1)).over(Window.partitionBy("output")) - F.row_number().over(order)).alias("n_later"))
+    return rows.where("n_later > 0").select(
+        "run_id", "output", "next_run_id", "n_later",
+        F.coalesce(F.col("next_start") < F.col("ended_at"), F.lit(True)).alias("overlaps"))
+
+
 def resume_stopped_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Finish stopped or failed route exports: write the keys that lack a final file.
 
