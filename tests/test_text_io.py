@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
+from textkv.sinks import text
 from textkv.sinks.text import read_lines, write_lines
 from textkv.sources.text import int_range, read_text
 
@@ -95,3 +96,10 @@ def test_word_count_job_output_defaults(spark, scratch, sf0001):
     result = word_count_job(spark, table_path(sf0001, "text_lines"), staging_location=scratch)
     assert result.output == f"{scratch}/counts.txt"
     assert os.path.exists(f"{scratch}/counts.txt/_metrics.json")
+
+
+def test_files_of_marked_lines_only_read_back_unchanged(spark, scratch):
+    lines = ["\ufeffa", "\ufeff", "\ufeff\ufeffb", "\ufeffc"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string").repartition(3)
+    text.write_lines(df, scratch + "/marked")
+    assert sorted(r.line for r in text.read_lines(spark, scratch + "/marked").collect()) == sorted(lines)
