@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from textkv.llm.decontamination import without_contaminated
 from textkv.llm.language import UNDETERMINED, fit_language_model, predict_language
 from textkv.llm.line_templates import drop_recurring_lines
-from textkv.llm.near_duplicates import near_duplicates
+from textkv.llm.near_duplicates import without_near_duplicates
 from textkv.llm.packing import pack
 from textkv.llm.tables import written
 
@@ -42,8 +42,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document, that with the smallest id, of each group of near duplicates."""
-    copies = near_duplicates(docs).where("id != component").select("id")
-    return docs.join(copies, docs["doc_id"] == copies["id"], "left_anti")
+    return without_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
