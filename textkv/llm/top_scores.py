@@ -1,14 +1,16 @@
-"""Exact highest inner products by a uniform threshold, in three phases.
+"""Exact highest inner products by a common floor, in two scans of all vectors.
 
 A vector's score is the sum of the scores of its segments.
 
 1. Every block of vectors lists each query's best vectors by each segment
    alone, with their whole scores.  The k-th best of all lists is a floor: no
    vector below it can be among the k best.
-2. The floors go back to the blocks.  A vector that reaches a floor has at
-   least one segment that reaches the floor divided by the number of segments,
-   so only such vectors are collected.
-3. Their missing segments are resolved, and the k best whole scores remain.
+2. The floors go back to the blocks.  Whole scores are computed again, those
+   that reach the floor are collected, and the k best remain.
+
+A vector that reaches a floor has at least one segment that reaches the floor
+divided by the number of segments.  That leaves out no further vector here, as
+a block holds all segments of its vectors.
 """
 
 from __future__ import annotations
