@@ -19,6 +19,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Keys that hold at least this share of all rows are common; there are at most a million.
+COMMON_SHARE = 1e-6
+
+
+def joined_by_share(rows: DataFrame, found: DataFrame, key: str, n: str, total: int) -> DataFrame:
+    """``rows`` joined with ``found``, one row for each ``key`` that ``n`` of the ``total`` rows have.
+
+    Common keys would crowd single tasks, so they are sent to where the rows are.
+    """
+    common = F.col(n) >= COMMON_SHARE * total
+    few = F.broadcast(found.where(common))
+    return rows.join(few, key).unionByName(
+        rows.join(few.select(key), key, "left_anti").join(found.where(~common), key))
+
+
 def crc_bucket(id_col: str, buckets: int) -> Column:
     """The CRC-32 of the id's decimal text modulo ``buckets``: a fixed split of documents."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % buckets
