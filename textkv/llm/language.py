@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textkv.llm.tables import crc_bucket, written
@@ -24,11 +24,12 @@ UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 GRAMS = (5, 4, 3, 2, 1)
 # The model is fitted on so many labelled documents (about) and keeps so many
-# words and n-grams, the most frequent; it is sent to every task.
+# words and n-grams of each language, the most frequent; it is sent to every task.
 FIT_DOCS = 20_000
-MAX_WORDS = 100_000
-MAX_GRAMS = 100_000
-RECENT_WORDS = 200_000
+WORDS_PER_LANGUAGE = 25_000
+GRAMS_PER_LANGUAGE = 25_000
+# Scores of so many other words are kept by each task.
+RECENT_WORDS = 50_000
 
 
 def text_words(text: str) -> Counter:
@@ -105,19 +106,24 @@ class Predictor:
 
 def _log_frequencies(counted: DataFrame, key: str, limit: int, languages: list[str],
                      totals: np.ndarray) -> tuple[dict[str, int], np.ndarray]:
-    """Smoothed log frequencies of the ``limit`` most frequent values of ``key``."""
-    rows = (counted.groupBy(key).agg(
-        F.sum("n").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-        .orderBy(F.desc("total"), key).limit(limit).select(key, "by_lang").collect())
+    """Smoothed log frequencies of the ``limit`` most frequent values of ``key`` in each language."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), key))
+    kept = counted.withColumn("place", place).where(F.col("place") <= limit).select(key).distinct()
+    rows = (counted.join(kept, key, "left_semi").groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")).orderBy(key).collect())
     counts = np.array([[r.by_lang.get(x, 0) for x in languages] for r in rows], float)
     scores = np.log((counts.reshape(len(rows), len(languages)) + 0.1) / (totals + 0.1 * (len(rows) + 1)))
     return {r[key]: i for i, r in enumerate(rows)}, scores.astype(np.float32)
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       lang_col: str = "lang", fit_docs: int = FIT_DOCS) -> LanguageModel:
-    """Fit on about ``fit_docs`` of the rows with a text and a language, chosen by id."""
+                       lang_col: str = "lang", fit_docs: int = FIT_DOCS,
+                       words_per_language: int = WORDS_PER_LANGUAGE,
+                       grams_per_language: int = GRAMS_PER_LANGUAGE) -> LanguageModel:
+    """Fit on about ``fit_docs`` of the rows with a text and a language, chosen by id.
+
+    Rows with a null id or equal ids are chosen or left together; repeated rows count each.
+    """
     ship_package(labelled.sparkSession)
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     share = fit_docs / max(1, rows.count())
@@ -154,8 +160,8 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     size = np.array([totals[x] for x in languages], float)
     gram_counts = (counted.mapInArrow(grams, "lang string, gram string, n long")
                    .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    known, word_scores = _log_frequencies(counted, "word", MAX_WORDS, languages, size)
-    known_grams, gram_scores = _log_frequencies(gram_counts, "gram", MAX_GRAMS, languages, size)
+    known, word_scores = _log_frequencies(counted, "word", words_per_language, languages, size)
+    known_grams, gram_scores = _log_frequencies(gram_counts, "gram", grams_per_language, languages, size)
     return LanguageModel(languages, np.log(size / size.sum()), known, known_grams,
                          word_scores, gram_scores)
 
@@ -165,8 +171,10 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     """Columns ``keep`` of every row with ``lang_pred`` and ``score``, its probability.
 
     ``und`` with score 0 stands for null texts, those without any letter, and
-    for every text if the model has seen no labelled one.
+    for every text if the model has seen no labelled one.  Kept columns of these two
+    names are left out.
     """
+    keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
