@@ -27,9 +27,11 @@ MOST_BOILERPLATE = 0.8
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents in a language that the labelled ones teach."""
-    found = predict_language(docs, fit_language_model(docs), keep=tuple(docs.columns))
+    # Columns of the documents may have the names of the prediction's, so they travel apart.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = predict_language(rows, fit_language_model(docs), keep=("doc",))
     return found.where((F.col("lang_pred") != UNDETERMINED)
-                       & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+                       & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
