@@ -7,8 +7,8 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from textkv.operators.keyed import (CollectValues, MeanOf, combine_per_key, salt_column,
-                                    sorted_digest, sum_per_key)
+from textkv.operators.keyed import CollectValues, MeanOf, MergeTree, combine_per_key, salt_column, sum_per_key
+from textkv.operators.sorted_groups import sorted_digest
 
 
 def _sales(spark, partitions):
@@ -103,6 +103,26 @@ def test_sorted_digest_runs_across_small_batches(spark):
         assert got[key] == (len(present), n_null, _md5(present))
 
 
+def test_a_hot_key_is_sorted_by_several_tasks(spark, monkeypatch):
+    # About 20 MB of one key between two small ones: its runs go through files.
+    df = spark.range(40_000).selectExpr("'hot' AS key", "concat(sha2(string(id % 30000), 512), repeat('x', 400)) AS value")
+    others = spark.createDataFrame([("a", "1"), ("z", None), ("z", "2"), (None, "3")], "key string, value string")
+    digests = sorted_digest(df.unionByName(others), "key", "value")
+    got = {r.key: tuple(r)[1:] for r in digests.collect()}
+    values = [hashlib.sha512(str(i % 30000).encode()).hexdigest() + "x" * 400 for i in range(40_000)]
+    assert got == {"hot": (40_000, 0, _md5(values)), "a": (1, 0, _md5(["1"])), "z": (1, 1, _md5(["2"])),
+                   None: (1, 0, _md5(["3"]))}
+    assert "rangepartitioning" in digests._jdf.queryExecution().toString().lower()
+
+
+def test_merging_holds_few_accumulators():
+    tree, held = MergeTree(CollectValues()), 0
+    for i in range(5000):
+        tree.add({i % 7: 1})
+        held = max(held, sum(map(len, tree.levels)))
+    assert held < 40 and tree.result() == {i: len(range(i, 5000, 7)) for i in range(7)}
+
+
 def test_ordered_index_spans_partitions(spark):
     from textkv.operators.ordering import ordered_index
     keys = [f"k{i:04d}" for i in range(0, 3000, 7)] + ["", "10", "2", "é"]

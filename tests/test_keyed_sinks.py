@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from textkv.functions.naming import encode_key, encode_key_text, key_file_name_text, shard_name
-from textkv.sinks.named_files import read_manifest, write_named_files
+from textkv.sinks.named_files import read_manifest, read_named_files, write_named_files
 from textkv.sinks.text import read_key_dirs, write_key_dirs
 from textkv.sources.text import literal_lines
 from textkv.operators.lines import explode_words
@@ -203,3 +203,36 @@ def test_long_names_fail_before_anything_is_replaced_or_are_shortened(spark, scr
     assert lines() == ["1"]
     write_named_files(rows, scratch + "/out", naming="{key}", mode="overwrite", shorten=True)
     assert lines() == ["1", "2"]
+
+
+def test_a_leading_mark_stays_in_keyed_files(spark, scratch):
+    # Made-up payloads; U+FEFF at the start of a file is part of the first one.
+    rows = [("k+ %/é", "\ufeffa"), ("k+ %/é", "\ufeff"), ("k+ %/é", "b\r"), ("02", "\ufeff\ufeffx\ny"), ("02", "")]
+    df = spark.createDataFrame(rows, "key string, value string")
+    write_key_dirs(df, scratch + "/out")
+    lines = [(k, line) for k, v in rows for line in v.split("\n")]
+    assert sorted((r.key, r.line) for r in read_key_dirs(spark, scratch + "/out").collect()) == sorted(lines)
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 1 << 20])
+def test_exact_lines_in_ranges_of_any_size(spark, scratch, size):
+    from textkv.sources.exact import read_exact_lines
+
+    text = "\ufeffone\n\n\r\ntwo é\u2028x\n" + "long" * 9 + "\n\nlast"
+    for name, data in (("a.txt", text), ("b.txt", text + "\n"), ("empty", ""), ("c", "\n")):
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(data)
+    got = sorted(r.line for r in read_exact_lines(spark, scratch, size).collect())
+    assert got == sorted(text.split("\n") * 2 + [""])
+
+
+def test_keys_too_long_for_a_file_name_are_written(spark, scratch):
+    from textkv.plans import routing
+
+    key = "长" * 100
+    spark.createDataFrame([(1, key, "x", None), (2, key, None, None), (3, "a", "y", None)],
+                          "entry_id long, route_key string, payload string, emitted_at timestamp").write.parquet(
+        scratch + "/routed_records.parquet")
+    refused = routing.null_key_quarantine(spark, scratch, output=scratch + "/passed")
+    assert [tuple(r) for r in refused.collect()] == [(2, key, "null payload")]
+    assert sorted(r.line for r in read_named_files(spark, scratch + "/passed").collect()) == ["x", "y"]

@@ -1,4 +1,4 @@
-"""Per-key grouping and combining: sums, digests, user combiners, hot-key fan-out.
+"""Per-key grouping and combining: sums, user combiners, hot-key fan-out.
 
 Design for skew: one key may hold a third of all rows.  Every operator here
 either pre-aggregates before its shuffle (so a hot key ships one small
@@ -21,8 +21,6 @@ from textkv.session import ship_package
 
 Fanout = int | dict | Column | None
 
-EMPTY_MD5 = hashlib.md5(b"").hexdigest()
-
 
 def fanout_column(key: str, fanout: Fanout) -> Column:
     """Number of partial groups for each row's key; null or below 2 means one group.
@@ -70,77 +68,6 @@ def sum_per_key(df: DataFrame, key: str, value: str, fanout: Fanout = None,
         F.sum("total").alias("total"))
 
 
-def sorted_digest(df: DataFrame, key: str, value: str) -> DataFrame:
-    """``key, n_values, n_null, digest`` per key.
-
-    ``digest`` is the hex MD5 of the key's non-null values, sorted by code
-    point and joined with '\\n' (the MD5 of '' when there are none).  The
-    values reach one task per key through a hash exchange and a spilling sort
-    and are hashed as they stream past: nothing is collected in memory, so a
-    key of any size fits.  MD5 is sequential, so one task hashes each key.
-    """
-    ship_package(df.sparkSession)
-    rows = df.select(F.col(key).alias("k"), F.col(value).alias("v"))
-    ordered = rows.repartition("k").sortWithinPartitions("k", F.col("v").asc_nulls_first())
-    out = ordered.mapInArrow(_digest_runs, "k string, n_values bigint, n_null bigint, digest string")
-    return out.select(F.col("k").alias(key), "n_values", "n_null", "digest")
-
-
-def _digest_runs(batches: Iterator) -> Iterator:
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    keys_out, nv_out, nn_out, dg_out = [], [], [], []
-    state = None  # [key, md5, n_values, n_null]
-
-    def flush():
-        if state is not None:
-            keys_out.append(state[0])
-            nv_out.append(state[2])
-            nn_out.append(state[3])
-            dg_out.append(state[1].hexdigest())
-
-    def emit():
-        batch = pa.RecordBatch.from_arrays(
-            [pa.array(keys_out, pa.string()), pa.array(nv_out, pa.int64()),
-             pa.array(nn_out, pa.int64()), pa.array(dg_out, pa.string())],
-            names=["k", "n_values", "n_null", "digest"])
-        keys_out.clear(), nv_out.clear(), nn_out.clear(), dg_out.clear()
-        return batch
-
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        ks = batch.column("k")
-        vs = batch.column("v")
-        starts = pc.indices_nonzero(pc.not_equal(ks.slice(1), ks.slice(0, n - 1))).to_pylist()
-        bounds = [0] + [i + 1 for i in starts] + [n]
-        for s, e in zip(bounds[:-1], bounds[1:]):
-            k = ks[s].as_py()
-            if state is None or state[0] != k:
-                flush()
-                state = [k, hashlib.md5(), 0, 0]
-            chunk = vs.slice(s, e - s)
-            nulls = chunk.null_count
-            state[3] += nulls
-            present = pc.drop_null(chunk) if nulls else chunk
-            m = len(present)
-            if m:
-                # One Arrow join per run of the key: no Python string per value.
-                joined = pc.binary_join(
-                    pa.ListArray.from_arrays(pa.array([0, m], pa.int32()), present), "\n")
-                if state[2]:
-                    state[1].update(b"\n")
-                state[1].update(joined[0].as_buffer())
-                state[2] += m
-        if len(keys_out) >= 4096:
-            yield emit()
-    flush()
-    if keys_out:
-        yield emit()
-
-
 class CombineFn:
     """A user combiner in four steps: create, add, merge, extract.
 
@@ -173,19 +100,20 @@ def combine_per_key(df: DataFrame, key: str, value: str, fn: CombineFn, output_s
 
     Plan: a map-side step (``mapInArrow``) builds one accumulator per key (and
     partial group) in each input partition, so only accumulators are
-    shuffled; with a fan-out those are merged per partial group first; the
-    final ``applyInArrow`` step merges a key's accumulators and extracts.
-    ``output_schema`` describes the extracted fields (without the key).
+    shuffled; with a fan-out those are merged per partial group first.  A key's
+    accumulators come sorted together and are merged as they pass, few at a time, so
+    memory doesn't grow with their number.  ``output_schema`` describes the
+    extracted fields (without the key).
     """
     ship_package(df.sparkSession)
     salted = df.select(F.col(key).alias("k"), F.col(value).alias("v"),
                        salt_column(key, fanout, stable_cols or [key, value]).alias("s"))
     partial = salted.mapInArrow(_partial_step(fn), "k string, s int, acc binary")
     if fanout is not None:
-        partial = partial.groupBy("k", "s").applyInArrow(_merge_step(fn),
-                                                         "k string, s int, acc binary")
-    out = partial.groupBy("k").applyInArrow(_final_step(fn, output_schema),
-                                            f"k string, {output_schema}")
+        partial = (partial.repartition("k", "s").sortWithinPartitions("k", "s")
+                   .mapInArrow(_merge_step(fn), "k string, s int, acc binary"))
+    out = (partial.select("k", F.lit(0).alias("s"), "acc").repartition("k").sortWithinPartitions("k")
+           .mapInArrow(_merge_step(fn, output_schema), f"k string, {output_schema}"))
     return out.withColumnRenamed("k", key)
 
 
@@ -225,30 +153,69 @@ def _partial_step(fn: CombineFn):
     return run
 
 
-def _merge_step(fn: CombineFn):
-    def run(table):
-        import pyarrow as pa
-        accs = [pickle.loads(b) for b in table.column("acc").to_pylist()]
-        merged = fn.merge(accs)
-        return pa.table({"k": pa.array([table.column("k")[0].as_py()], pa.string()),
-                         "s": pa.array([table.column("s")[0].as_py()], pa.int32()),
-                         "acc": pa.array([pickle.dumps(merged)], pa.binary())})
-    return run
+# So many accumulators are merged at once.
+MERGE_WIDTH = 8
+
 
+class MergeTree:
+    """Merges accumulators as they come, ``MERGE_WIDTH`` of one level into one of the next.
+
+    It holds fewer than that many on each level, and each takes part in a number of
+    merges that grows with the logarithm of their number.
+    """
 
-def _final_step(fn: CombineFn, output_schema: str):
+    def __init__(self, fn: CombineFn):
+        self.fn = fn
+        self.levels: list[list] = []
+
+    def add(self, acc, level: int = 0) -> None:
+        if level == len(self.levels):
+            self.levels.append([])
+        self.levels[level].append(acc)
+        if len(self.levels[level]) == MERGE_WIDTH:
+            full, self.levels[level] = self.levels[level], []
+            self.add(self.fn.merge(full), level + 1)
+
+    def result(self):
+        return self.fn.merge([acc for level in self.levels for acc in level])
+
+
+def _merge_step(fn: CombineFn, output_schema: str | None = None):
+    """Merges runs of equal ``k, s``; extracts the result if there is an ``output_schema``."""
     from pyspark.sql.types import _parse_datatype_string
-    fields = _parse_datatype_string(output_schema).fields
+    fields = _parse_datatype_string(output_schema).fields if output_schema else []
 
-    def run(table):
+    def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_type
-        accs = [pickle.loads(b) for b in table.column("acc").to_pylist()]
-        result = fn.extract(fn.merge(accs))
-        cols = {"k": pa.array([table.column("k")[0].as_py()], pa.string())}
-        for f, v in zip(fields, result):
-            cols[f.name] = pa.array([v], to_arrow_type(f.dataType))
-        return pa.table(cols)
+
+        names = ["k", *([f.name for f in fields] or ["s", "acc"])]
+        kinds = [pa.string(), *([to_arrow_type(f.dataType) for f in fields] or [pa.int32(), pa.binary()])]
+
+        def merged(group: tuple, tree: MergeTree) -> tuple:
+            acc = tree.result()
+            return (group[0], *fn.extract(acc)) if fields else (*group, pickle.dumps(acc))
+
+        def batch_of(rows: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+
+        group, tree, rows = None, None, []
+        for batch in batches:
+            for k, s, acc in zip(*batch.columns):
+                here = (k.as_py(), s.as_py())
+                if here != group:
+                    if tree:
+                        rows.append(merged(group, tree))
+                    group, tree = here, MergeTree(fn)
+                tree.add(pickle.loads(acc.as_buffer()))
+            # Extracted rows are small; merged accumulators may not be.
+            if len(rows) >= (4096 if fields else 1):
+                yield batch_of(rows)
+                rows = []
+        if tree:
+            rows.append(merged(group, tree))
+        if rows:
+            yield batch_of(rows)
     return run
 
 

@@ -211,7 +211,8 @@ def resume_stopped_write(spark: SparkSession, data_dir: str, output: str | None
         F.concat_ws(":", "run_id", "route_key").alias("key"), F.col("payload").alias("value"),
         F.concat(F.lit("run_id="), F.col("run_id"), F.lit("/key-"), encode_key("route_key"),
                  F.lit(".txt")).alias("name"))
-    write_named_files(rows, output or new_run_dir(spark, "resumed"), names="name", mode="append")
+    write_named_files(rows, output or new_run_dir(spark, "resumed"), names="name", mode="append",
+                      extension="txt", shorten=True)
     return missing
 
 

@@ -5,20 +5,19 @@ data source.  The plan in front of it is ``Exchange(hash key) -> Sort(key)``:
 each key arrives at exactly one task as one unbroken run, and the sort spills
 to disk, so a key of any size streams through with bounded memory.
 
-Two-phase output:
+A write has three steps, none of which passes the files through the driver:
 
 * Each task writes its keys to files under a staging folder named after the
   write's token and the task attempt, so retried or speculative attempts
-  never share a file.  It returns one commit record per file.
-* ``commit`` runs on the driver only after every task has succeeded.  It
-  moves the staged files to their final names, writes the manifest next to
-  the output (``_manifest/``) and removes the staging folder.  ``abort``
-  removes the staging folder, so a failed write leaves no final files.
-
-Names depend on the key only, so each task names a file once when it opens
-it (``prefix + naming + ext`` with ``{key}`` percent-encoded and ``{uid}``
-the task's bundle id; see :mod:`textkv.functions.naming`).  Shard names need
-the full key list, which the commit step has: it numbers the files in
+  never share a file, and lists them in a file of its own.
+* When every task has succeeded, a Spark job names the files and checks the names.
+* A second one moves them into place on the executors and stores the manifest,
+  which appears (under ``_manifest/``) when all files are there.  A task that is run
+  again finds what it has moved already.  A write that fails before leaves no final files.
+
+Names depend on the key only (``prefix + naming + ext`` with ``{key}``
+percent-encoded and ``{uid}`` the task's bundle id; see
+:mod:`textkv.functions.naming`), except for shard names, which number the files in
 code-point order of their keys.  Leading ``_`` and ``.`` are encoded, so
 Hadoop-style readers never skip a data file; the ``_manifest`` and
 ``_staging-*`` folders are hidden from them on purpose.
@@ -29,21 +28,24 @@ from __future__ import annotations
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, WriterCommitMessage)
 
-from textkv.functions.naming import (extension_text, key_file_name_text, shard_name_text,
-                                     short_name_text, visible_name_text)
+from textkv.functions.naming import extension_text, key_file_name_text, shard_name, short_name_text
+from textkv.operators.ordering import ordered_index
 from textkv.session import ship_package
 from textkv.sources.tables import read_or_empty
 
 FORMAT = "textkv_named_files"
 MANIFEST_DIR = "_manifest"
 MANIFEST_SCHEMA = "token string, uid string, filename string, key string, n_values bigint, n_lines bigint"
+WRITE_COL = "write"
+COMMITTED = "committed.json"
+STAGED_SCHEMA = "uid string, filename string, staged string, key string, n_values bigint, n_lines bigint"
 MOVE_THREADS = 16
 MAX_NAME_BYTES = 255
 _REGISTERED: set[int] = set()
@@ -58,8 +60,8 @@ def _fs(root: str):
 
 @dataclass
 class WrittenFiles(WriterCommitMessage):
-    """Files one task staged: (uid, final name, staged path, key, n_values, n_lines)."""
-    files: list = field(default_factory=list)
+    """Where a task listed the files that it staged."""
+    listing: str | None = None
 
 
 def _opt(options: dict, name: str) -> str | None:
@@ -69,7 +71,7 @@ def _opt(options: dict, name: str) -> str | None:
 
 
 class NamedFilesWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict, overwrite: bool):
+    def __init__(self, options: dict):
         self.root = options["path"].rstrip("/")
         self.token = options["token"]
         self.header = _opt(options, "header")
@@ -79,7 +81,6 @@ class NamedFilesWriter(DataSourceArrowWriter):
         self.extension = _opt(options, "extension")
         self.shard_template = _opt(options, "shard_template")
         self.shorten = bool(_opt(options, "shorten"))
-        self.overwrite = overwrite
 
     def _staging(self) -> str:
         return f"{self.root}/_staging-{self.token}"
@@ -102,6 +103,9 @@ class NamedFilesWriter(DataSourceArrowWriter):
         seen: set[str] = set()
         current = None  # [name, key, stream, staged, n_values, n_lines]
 
+        def final_name(name: str, key: str) -> str:
+            return short_name_text(name, key, self.extension, MAX_NAME_BYTES) if self.shorten else name
+
         def close():
             if current is None:
                 return
@@ -126,14 +130,12 @@ class NamedFilesWriter(DataSourceArrowWriter):
             for s, e in zip(bounds[:-1], bounds[1:]):
                 key = keys[s].as_py()
                 if names is not None:
-                    name = names[s].as_py().replace("{uid}", uid)
+                    name = final_name(names[s].as_py().replace("{uid}", uid), key)
                 elif self.shard_template is not None:
                     # Shard names need every key; the commit assigns them.
                     name = key
                 else:
-                    name = key_file_name_text(self.prefix, self.naming, key, self.extension, uid)
-                    if self.shorten:
-                        name = short_name_text(name, key, self.extension, MAX_NAME_BYTES)
+                    name = final_name(key_file_name_text(self.prefix, self.naming, key, self.extension, uid), key)
                 if current is None or current[0] != name:
                     close()
                     if name in seen:
@@ -153,79 +155,99 @@ class NamedFilesWriter(DataSourceArrowWriter):
                 current[4] += e - s
                 current[5] += (e - s) + pc.sum(breaks.slice(s, e - s)).as_py()
         close()
-        return WrittenFiles(done)
-
-    def commit(self, messages: list) -> None:
-        import pyarrow as pa
+        if not done:
+            return WrittenFiles()
         import pyarrow.parquet as pq
 
-        files = [f for m in messages if m is not None for f in m.files]
-        if self.shard_template is not None:
-            # Number the files in code-point order of their keys.
-            files.sort(key=lambda f: f[3].encode("utf-8"))
-            files = [(uid, visible_name_text(
-                self.prefix + shard_name_text(self.shard_template, i, len(files))
-                + extension_text(self.extension)), staged, key, n_values, n_lines)
-                for i, (uid, _, staged, key, n_values, n_lines) in enumerate(files)]
-        names = [f[1] for f in files]
-        if len(set(names)) != len(names):
-            self._remove_staging()
-            raise ValueError("two files of one write got the same final name")
-        # A name that the store refuses would stop the commit halfway.
-        long = [n for n in names if max(len(part.encode("utf-8")) for part in n.split("/")) > MAX_NAME_BYTES]
-        if long:
-            self._remove_staging()
-            raise ValueError(f"{len(long)} file names are too long, such as {long[0][:80]!r}...; "
-                             "write with shorten=True")
-        fs, root = _fs(self.root)
-        manifest_dir = f"{root}/{MANIFEST_DIR}"
-        parents = {f"{root}/{name}".rsplit("/", 1)[0] for name in names}
-        for parent in parents:
-            fs.create_dir(parent, recursive=True)
-        # One rename per file; on object stores a rename is a copy, so they
-        # run a few at a time.
-        with ThreadPoolExecutor(max_workers=MOVE_THREADS) as pool:
-            list(pool.map(lambda f: fs.move(f[2], f"{root}/{f[1]}"), files))
-        fs.create_dir(manifest_dir, recursive=True)
-        table = pa.table({
-            "token": pa.array([self.token] * len(files), pa.string()),
-            "uid": pa.array([f[0] for f in files], pa.string()),
-            "filename": pa.array(names, pa.string()),
-            "key": pa.array([f[3] for f in files], pa.string()),
-            "n_values": pa.array([f[4] for f in files], pa.int64()),
-            "n_lines": pa.array([f[5] for f in files], pa.int64()),
-        })
-        pq.write_table(table, f"{manifest_dir}/manifest-{self.token}.parquet", filesystem=fs)
-        # Earlier files go last, when everything that replaces them is in place.
-        if self.overwrite:
-            self._remove_previous(fs, root, manifest_dir, set(names))
-        self._remove_staging()
-
-    def _remove_previous(self, fs, root: str, manifest_dir: str, keep: set[str]) -> None:
-        """Remove the files that earlier writes of this sink recorded in the manifest."""
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
+        columns = ["uid", "filename", "staged", "key", "n_values", "n_lines"]
+        listing = f"{self._staging()}/{attempt}/files.parquet"
+        pq.write_table(pa.table(dict(zip(columns, map(list, zip(*done))))), f"{stage}/files.parquet", filesystem=fs)
+        return WrittenFiles(listing)
 
-        info = fs.get_file_info(pafs.FileSelector(manifest_dir, allow_not_found=True))
-        for entry in info:
-            if not entry.path.endswith(".parquet") or self.token in entry.path:
-                continue
-            old = pq.read_table(entry.path, filesystem=fs, columns=["filename"])
-            for name in old.column("filename").to_pylist():
-                if name not in keep:
-                    target = f"{root}/{name}"
-                    if fs.get_file_info(target).type == pafs.FileType.File:
-                        fs.delete_file(target)
-            fs.delete_file(entry.path)
-
-    def _remove_staging(self) -> None:
-        import pyarrow.fs as pafs
-        fs, stage = _fs(self._staging())
-        if fs.get_file_info(stage).type != pafs.FileType.NotFound:
-            fs.delete_dir(stage)
+    def commit(self, messages: list) -> None:
+        # One name for each task; :func:`_publish` reads the listings.
+        fs, path = _fs(f"{self._staging()}/{COMMITTED}")
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with fs.open_output_stream(path) as out:
+            out.write(json.dumps([m.listing for m in messages if m is not None and m.listing]).encode())
 
     def abort(self, messages: list) -> None:
-        self._remove_staging()
+        _remove_folder(self._staging())
+
+
+def _remove_folder(path: str) -> None:
+    import pyarrow.fs as pafs
+    fs, name = _fs(path)
+    if fs.get_file_info(name).type != pafs.FileType.NotFound:
+        fs.delete_dir(name)
+
+
+def _on_files(files: DataFrame, act: Callable) -> DataFrame:
+    """``files`` as it is, after ``act(fs, rows)`` has run for each batch of its rows on the executors.
+
+    A task can be run again, so ``act`` must bear finding its work done.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(batches: Iterator) -> Iterator:
+        for batch in batches:
+            with ThreadPoolExecutor(max_workers=MOVE_THREADS) as pool:
+                list(pool.map(act, batch.to_pylist()))
+            yield batch
+
+    return files.repartition(tasks, "filename").mapInArrow(run, files.schema)
+
+
+def _publish(spark: SparkSession, root: str, token: str, name: Column | None, overwrite: bool) -> None:
+    """Name the staged files of write ``token``, move them into place and store its manifest.
+
+    ``name`` is an expression over ``key, _index, _count`` for names that need every key.
+    """
+    staging = f"{root}/_staging-{token}"
+    fs, path = _fs(f"{staging}/{COMMITTED}")
+    with fs.open_input_stream(path) as committed:
+        listings = json.loads(committed.read())
+    files = (spark.read.schema(STAGED_SCHEMA).parquet(*listings) if listings
+             else spark.createDataFrame([], STAGED_SCHEMA))
+    if name is not None:
+        files = ordered_index(files, "key").withColumn("filename", visible_name(name)).drop("_index", "_count")
+    # A name that the store refuses, or one for two files, would stop the moves halfway.
+    longest = F.array_max(F.transform(F.split("filename", "/"), F.octet_length))
+    long, twice, example = files.groupBy("filename").agg(F.count(F.lit(1)).alias("n"), F.first(longest).alias("bytes")).agg(
+        F.count_if(F.col("bytes") > MAX_NAME_BYTES), F.count_if(F.col("n") > 1), F.max_by("filename", "bytes")).first()
+    if long or twice:
+        _remove_folder(staging)
+        raise ValueError(f"{long} file names are too long, such as {example[:80]!r}...; write with shorten=True"
+                         if long else "two files of one write got the same final name")
+
+    def move(file: dict) -> None:
+        import pyarrow.fs as pafs
+        fs, target = _fs(f"{root}/{file['filename']}")
+        staged = _fs(file["staged"])[1]
+        if fs.get_file_info(staged).type == pafs.FileType.NotFound and fs.get_file_info(target).type == pafs.FileType.File:
+            return
+        fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+        fs.move(staged, target)
+
+    def remove(file: dict) -> None:
+        import pyarrow.fs as pafs
+        fs, target = _fs(f"{root}/{file['filename']}")
+        if fs.get_file_info(target).type == pafs.FileType.File:
+            fs.delete_file(target)
+
+    moved = _on_files(files, move).select(F.lit(token).alias("token"), "uid", "filename", "key", "n_values", "n_lines")
+    moved.write.parquet(f"{root}/{MANIFEST_DIR}/{WRITE_COL}={token}")
+    # Earlier files go last, when everything that replaces them is in place.
+    if overwrite:
+        every = read_manifest(spark, root)
+        old = every.where(F.col("token") != token)
+        tokens = [r.token for r in old.select("token").distinct().collect()]
+        if tokens:
+            kept = every.where(F.col("token") == token).select("filename")
+            _on_files(old.select("filename").distinct().join(kept, "filename", "left_anti"), remove).count()
+            for earlier in tokens:
+                _remove_folder(f"{root}/{MANIFEST_DIR}/{WRITE_COL}={earlier}")
+    _remove_folder(staging)
 
 
 class NamedFilesDataSource(DataSource):
@@ -239,7 +261,7 @@ class NamedFilesDataSource(DataSource):
         return "key string, value string"
 
     def writer(self, schema, overwrite: bool) -> NamedFilesWriter:
-        return NamedFilesWriter(self.options, overwrite)
+        return NamedFilesWriter(self.options)
 
 
 def register(spark: SparkSession) -> None:
@@ -296,6 +318,7 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
     file system with a hash of the key; without it such a name fails the write
     before anything is published.
     """
+    root = root.rstrip("/")
     if mode not in ("error", "errorifexists", "overwrite", "append"):
         raise ValueError(f"unknown mode {mode!r}")
     if mode in ("error", "errorifexists") and output_exists(root):
@@ -327,13 +350,17 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
      .option("shard_template", json.dumps(shard_template))
      .option("shorten", json.dumps(shorten))
      .save(root))
+    numbered = None if shard_template is None or names is not None else F.concat(
+        F.lit(prefix), shard_name(F.lit(shard_template), F.col("_index"), F.col("_count")),
+        F.lit(extension_text(extension)))
+    _publish(spark, root, token, numbered, mode == "overwrite")
     return read_manifest(spark, root, token)
 
 
 def read_manifest(spark: SparkSession, root: str, token: str | None = None) -> DataFrame:
     """The manifest of the writes under ``root`` (only write ``token`` if given)."""
     path = f"{root.rstrip('/')}/{MANIFEST_DIR}"
-    manifest = read_or_empty(spark, MANIFEST_SCHEMA, path)
+    manifest = read_or_empty(spark, MANIFEST_SCHEMA, path).drop(WRITE_COL)
     if token is not None:
         manifest = manifest.where(F.col("token") == token)
     return manifest

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from textkv.functions.text import is_blank, utc_day
 from textkv.operators.lines import distinct_lines, explode_words
+from textkv.sources.exact import partition_text, read_exact_lines
 from textkv.streaming.tables import EpochTable
 
 
@@ -152,10 +153,9 @@ def stream_keyed_files(records: DataFrame, run: StreamRun, quarantine: str) -> N
 
 def keyed_files_lines(spark: SparkSession, output: str) -> DataFrame:
     """``route_key, line`` for every line of the keyed files (lines end at '\\n')."""
-    df = spark.read.schema("value string, key string, epoch bigint").option("lineSep", "\n") \
-        .text(f"{output}/data")
-    return df.select(F.expr(f"substring(key, {len(KEY_DIR_PREFIX) + 1})").alias("route_key"),
-                     F.col("value").alias("line"))
+    df = read_exact_lines(spark, f"{output}/data")
+    key = F.substr(partition_text(F.col("path"), "key"), F.lit(len(KEY_DIR_PREFIX) + 1))
+    return df.select(key.alias("route_key"), "line")
 
 
 def keyed_files_manifest(spark: SparkSession, output: str) -> DataFrame:
