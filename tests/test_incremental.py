@@ -118,3 +118,44 @@ def test_streams_count_unordered_deliveries_at_any_batch_size(spark, scratch):
                               .parquet(f"{scratch}/in"), run)
         got = {r.person: r.n_sales for r in S.sales_totals_table(spark, run.output).collect()}
         assert got == {"p0": 14, "p1": 13, "p2": 13}
+
+
+def test_word_counts_merge_each_date_apart(spark, scratch):
+    # Made-up lines; file 3 is listed late, for a date merged already.
+    lines = spark.createDataFrame([(1, 1, "a b"), (1, 1, "a b"), (2, 1, "b"), (3, 1, "a c")],
+                                  "file_id long, line_no long, line string")
+    table = IncrementalWordCounts(spark, scratch + "/t")
+    table.merge_by_date(_files(spark, [(1, "2026-01-01"), (2, "2026-01-02")]), lines)
+    assert table.stored.rows("counts").where("word = 'b'").count() == 2
+    table.compact()
+    for _ in range(2):
+        table.merge_by_date(_files(spark, [(1, "2026-01-01"), (2, "2026-01-02"), (3, "2026-01-01")]), lines)
+    table.compact()
+    assert _counts(table) == {"a": (2, "2026-01-01"), "b": (2, "2026-01-02"), "c": (1, "2026-01-01")}
+    assert table.stored.rows("counts").count() == 3
+
+
+def test_compacted_stream_tables_read_the_same(spark, scratch):
+    from textkv.streaming.tables import LOG_SCHEMA, EpochTable
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "word string, n long")
+
+    table = EpochTable(scratch + "/t", ["word"])
+    table.compact(spark, "word string, n long")
+    table.write_batch(batch(("a", 1), ("b", 1)), 0)
+    table.write_batch(batch(("a", 2)), 1)
+    for _ in range(2):
+        table.compact(spark, "word string, n long")
+        assert sorted(map(tuple, table.rows(spark, "word string, n long").collect())) == [("a", 2, 1), ("b", 1, 1)]
+    # The last batch comes again after a restart, then a new one.
+    table.write_batch(batch(("a", 2)), 1)
+    table.write_batch(batch(("c", 5), ("b", 3)), 2)
+    # A compaction that stopped before its entry in the log.
+    batch(("x", 9)).withColumn("epoch", F.lit(2).cast("long")).write.parquet(f"{scratch}/t-base/stopped")
+    want = [("a", 2), ("b", 3), ("c", 5)]
+    assert sorted(map(tuple, table.latest(spark, "word string, n long").collect())) == want
+    table.compact(spark, "word string, n long")
+    assert sorted(map(tuple, table.latest(spark, "word string, n long").collect())) == want
+    assert table.rows(spark, "word string, n long").count() == 3
+    assert spark.read.schema(LOG_SCHEMA).parquet(f"{scratch}/t-log").count() == 3

@@ -10,7 +10,7 @@ PLANS = {
         "word_count", "extract_words", "blank_line_count", "key_by_length", "word_count_per_file",
         "file_line_summary", "case_folded_word_count", "distinct_word_count",
         "line_quality_report", "top_words", "top_words_per_file", "word_length_histogram",
-        "document_frequency", "tf_idf", "bigram_count", "repeated_lines", "dedup_line_rows",
+        "document_frequency", "tf_idf", "bigram_count", "collocations", "repeated_lines", "dedup_line_rows",
         "late_line_report", "daily_line_volume")},
     **{name: getattr(jobs, name) for name in (
         "file_word_count", "words_by_length_files", "write_manifest", "shard_named_files",
@@ -27,11 +27,13 @@ PLANS = {
         "duplicate_delivery_report", "sales_merge_by_record", "person_key_variants")},
     **{name: getattr(runs, name) for name in (
         "resolve_run_paths", "run_word_counts", "run_write_summary", "finalize_write_attempts",
-        "temp_file_cleanup", "resume_stopped_write", "overwritten_run_outputs")},
+        "temp_file_cleanup", "resume_stopped_write", "overwritten_run_outputs",
+        "stale_run_outputs")},
     **{name: getattr(vocabulary, name) for name in (
         "search_text_files", "trending_words", "spelling_suggestions")},
     **{name: getattr(line_records, name) for name in ("log_message_patterns", "text_table_load")},
-    **{name: getattr(sellers, name) for name in ("sales_ledger", "seller_retention")},
+    **{name: getattr(sellers, name) for name in (
+        "sales_ledger", "seller_retention", "unusual_sales", "seller_statement_files")},
     **{name: getattr(estimates, name) for name in (
         "approx_distinct_words", "heavy_hitter_words", "approx_sale_quantiles",
         "sampled_word_count", "approx_distinct_sellers_daily")},

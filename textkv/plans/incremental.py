@@ -47,6 +47,19 @@ class IncrementalWordCounts:
                 F.count(F.lit(1)).alias("count"), F.max("day").alias("last_day"))
             self.stored.commit({"counts": counts, "files": new.select("file_id")})
 
+    def merge_by_date(self, files: DataFrame, lines: DataFrame) -> None:
+        """Like :meth:`merge`, with a merge of its own for every listing date.
+
+        All dates are counted in one pass over the lines and stored apart.
+        """
+        dated = files.groupBy("file_id").agg(F.max(utc_day("modified_at")).alias("day"))
+        new = self.stored.unseen(dated, "files", ["file_id"])
+        days = [r.day for r in new.select("day").distinct().orderBy("day").collect()]
+        own = distinct_lines(lines.join(new, "file_id"), keep=["line", "day"])
+        counts = explode_words(own, keep=["day"]).groupBy("word", "day").agg(
+            F.count(F.lit(1)).alias("count"), F.max("day").alias("last_day"))
+        self.stored.commit_each({"counts": counts, "files": new}, "day", days)
+
     def compact(self) -> None:
         """Store one row per word in place of one per word and merge."""
         self.stored.compact({"counts": _by_word})
@@ -69,13 +82,14 @@ def incremental_word_count_merge(spark: SparkSession, data_dir: str, root: str |
     return _merged(spark, data_dir, root, batches_per_run).table()
 
 
-def compact_word_count_table(spark: SparkSession, data_dir: str, root: str | None = None,
-                             batches_per_run: int | None = 7) -> DataFrame:
-    """The stored table after merging in several runs and compacting it.
+def compact_word_count_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored table after merging date by date and compacting it.
 
     ``n_records`` is the number of stored records that hold the word: one.
     """
-    table = _merged(spark, data_dir, root, batches_per_run)
+    table = IncrementalWordCounts(spark, root or new_run_dir(spark, "incremental"))
+    table.merge_by_date(read_table(spark, data_dir, "text_files").select("file_id", "modified_at"),
+                        read_table(spark, data_dir, "text_lines"))
     table.compact()
     stored = table.stored.rows("counts")
     return stored.groupBy("word").agg(F.sum("count").cast("long").alias("count"),

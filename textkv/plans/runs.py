@@ -72,9 +72,9 @@ def run_output() -> Column:
     return F.when(F.col("output").isNotNull() & (F.col("output") != ""), F.col("output")).otherwise(staged)
 
 
-def resolved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word-count runs with input, output, matched file count and error."""
-    runs = read_table(spark, data_dir, "job_runs").where(F.lower("job_name") == "wordcount")
+def resolved_runs(spark: SparkSession, data_dir: str, job_names: tuple[str, ...] = ("wordcount",)) -> DataFrame:
+    """Runs of these jobs with input, output, matched file count and error."""
+    runs = read_table(spark, data_dir, "job_runs").where(F.lower("job_name").isin(*job_names))
     inp = F.regexp_replace("input_pattern", r"^\s+|\s+\z", "")
     runs = runs.select("run_id", inp.alias("input"), run_output().alias("output"))
     files = read_table(spark, data_dir, "text_files").select("file_id", "path")
@@ -197,6 +197,21 @@ def overwritten_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("next_start") < F.col("ended_at"), F.lit(True)).alias("overlaps"))
 
 
+def stale_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outputs of word-count and by-length runs whose input files were written again since.
+
+    Of several runs with one output, the latest stands.
+    """
+    done = read_table(spark, data_dir, "job_runs").where(F.lower("status") == "succeeded").select("run_id", "submitted_at")
+    runs = resolved_runs(spark, data_dir, ("wordcount", "bylength")).where("error IS NULL").join(done, "run_id")
+    standing = runs.groupBy("output").agg(
+        F.max_by(F.struct("run_id", "input", "submitted_at", "n_files"), F.struct("submitted_at", "run_id")).alias("run"))
+    files = read_table(spark, data_dir, "text_files").select("path", "modified_at")
+    newer = match_globs(standing.select("output", "run.*"), files, pattern="input").where("modified_at > submitted_at")
+    return newer.groupBy("output", "run_id", "n_files").agg(
+        F.count(F.lit(1)).alias("n_newer"), F.max("modified_at").alias("newest_at"))
+
+
 def resume_stopped_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Finish stopped or failed route exports: write the keys that lack a final file.
 

@@ -195,6 +195,31 @@ def bigram_count(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
 
 
+def collocations(spark: SparkSession, data_dir: str, min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+    """Pairs of adjacent words, ignoring case, that occur far more often than chance would have it.
+
+    The score is the log-likelihood ratio of the pair's four-cell table; 10.83 is
+    exceeded by chance in one of a thousand cases.
+    """
+    shared_dir(spark)
+    pairs = bigram_count(spark, data_dir).groupBy(
+        ascii_lower("first_word").alias("first_word"), ascii_lower("second_word").alias("second_word")).agg(
+        F.sum("count").cast("long").alias("count")).checkpoint()
+    total = float(pairs.agg(F.sum("count")).first()[0] or 0)
+    firsts = pairs.groupBy("first_word").agg(F.sum("count").alias("n_first"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("count").alias("n_second"))
+    rows = pairs.where(F.col("count") >= min_count).join(firsts, "first_word").join(seconds, "second_word")
+    k, a, b = F.col("count"), F.col("n_first"), F.col("n_second")
+
+    def cell(n, first, second):
+        return F.when(n > 0, n * F.log(n / (first * second / F.lit(total)))).otherwise(0.0)
+
+    score = 2 * (cell(k, a, b) + cell(a - k, a, total - b) + cell(b - k, total - a, b)
+                 + cell(total - a - b + k, total - a, total - b))
+    return rows.select("first_word", "second_word", "count", (a * b / F.lit(total)).alias("expected"),
+                       score.alias("score")).where((k > F.col("expected")) & (F.col("score") >= min_score))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank line texts found at two or more (file_id, line_no) positions."""
     lines = _lines(spark, data_dir).where(F.col("line").isNotNull() & ~is_blank("line"))

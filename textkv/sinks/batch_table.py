@@ -43,15 +43,32 @@ class BatchTable:
         starts = [i for i, r in enumerate(log) if r.replaces_earlier]
         return log[starts[-1]:] if starts else log
 
+    def commit_each(self, frames: dict[str, DataFrame], batch: str, batches: list) -> None:
+        """Add the rows of each of ``batches`` (values of column ``batch``) as a part of its own, in order."""
+        log, token = self._log(), uuid.uuid4().hex
+        for name, frame in frames.items():
+            part = F.concat(F.lit(f"{token}-"), F.col(batch).cast("string"))
+            columns = [c.split()[0] for c in self.schemas[name].split(", ")]
+            (frame.withColumn(PART_COL, part).select(*columns, PART_COL).repartition(PART_COL)
+             .write.mode("append").partitionBy(PART_COL).parquet(f"{self.root}/{name}"))
+        parts = [f"{token}-{b}" for b in batches]
+        self._own_parts += parts
+        if parts:
+            self._enter(log, parts, False)
+
+    def _enter(self, log: list, parts: list[str], replaces_earlier: bool) -> None:
+        """Add ``parts`` to the log; one file makes all of them visible at once."""
+        number = log[-1].number + 1 if log else 0
+        entries = [(number + i, part, replaces_earlier) for i, part in enumerate(parts)]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
     def commit(self, frames: dict[str, DataFrame], replaces_earlier: bool = False) -> None:
         """Add the rows of ``frames`` (by data set) to the table in one step."""
         log, part = self._log(), uuid.uuid4().hex
         for name, frame in frames.items():
             frame.write.parquet(self._folder(name, part))
         self._own_parts.append(part)
-        number = log[-1].number + 1 if log else 0
-        entry = self.spark.createDataFrame([(number, part, replaces_earlier)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self._enter(log, [part], replaces_earlier)
 
     def _folder(self, name: str, part: str) -> str:
         return f"{self.root}/{name}/{PART_COL}={part}"
@@ -82,7 +99,9 @@ class BatchTable:
         for folder in [self._folder(name, part) for name in self.schemas for part in replaced]:
             fs, path = (pafs.FileSystem.from_uri(folder) if "://" in folder
                         else (pafs.LocalFileSystem(), folder))
-            fs.delete_dir(path)
+            # A part may hold no rows of some data set.
+            if fs.get_file_info(path).type != pafs.FileType.NotFound:
+                fs.delete_dir(path)
 
 
 def in_batches(values: list, per_run: int | None) -> list[list]:

@@ -25,6 +25,7 @@ Hadoop-style readers never skip a data file; the ``_manifest`` and
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -250,6 +251,37 @@ def _publish(spark: SparkSession, root: str, token: str, name: Column | None, ov
     _remove_folder(staging)
 
 
+def file_digests(files: DataFrame, root: str) -> DataFrame:
+    """``files`` (with ``filename`` under ``root``) and what each holds: lines, bytes, last line, MD5.
+
+    Adds ``n_read, n_bytes, last_line, digest``; files are streamed on the executors.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def read(file: dict) -> dict:
+        fs, path = _fs(f"{root.rstrip('/')}/{file['filename']}")
+        md5, lines, size, last = hashlib.md5(), 0, 0, b""
+        with fs.open_input_stream(path, compression=None) as stream:
+            while data := stream.read(1 << 20):
+                md5.update(data)
+                lines += data.count(b"\n")
+                size += len(data)
+                # All since the last line feed but one.
+                last = (last + data).rstrip(b"\n").rsplit(b"\n", 1)[-1] + b"\n" * data.endswith(b"\n")
+        return {**file, "n_read": lines, "n_bytes": size, "last_line": last.rstrip(b"\n").decode(), "digest": md5.hexdigest()}
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        for batch in batches:
+            found = [read(file) for file in batch.to_pylist()]
+            if found:
+                kinds = [("n_read", pa.int64()), ("n_bytes", pa.int64()), ("last_line", pa.string()), ("digest", pa.string())]
+                yield pa.RecordBatch.from_pylist(found, schema=pa.schema([*batch.schema, *kinds]))
+
+    schema = files.schema.add("n_read", "long").add("n_bytes", "long").add("last_line", "string").add("digest", "string")
+    return files.repartition(tasks, "filename").mapInArrow(run, schema)
+
+
 class NamedFilesDataSource(DataSource):
     """Write-only data source: rows ``name, key, value`` become one file per name."""
 
@@ -303,7 +335,8 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
                       extension: str | None = None, header: str | None = None,
                       footer: str | None = None, shard_template: str | None = None,
                       mode: str = "error", num_partitions: int | None = None,
-                      names: str | None = None, shorten: bool = False) -> DataFrame:
+                      names: str | None = None, shorten: bool = False,
+                      order_by: list[str] | None = None) -> DataFrame:
     """Write one file per distinct ``key`` under ``root`` and return this write's manifest.
 
     Names are ``prefix + naming + ext`` with ``{key}`` percent-encoded and
@@ -316,7 +349,7 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
     column of ``df`` that holds each row's file name relative to ``root``
     instead (one name per key).  ``shorten`` ends names that are too long for a
     file system with a hash of the key; without it such a name fails the write
-    before anything is published.
+    before anything is published.  ``order_by`` names columns that order each file's lines.
     """
     root = root.rstrip("/")
     if mode not in ("error", "errorifexists", "overwrite", "append"):
@@ -327,18 +360,20 @@ def write_named_files(df: DataFrame, root: str, key: str = "key", value: str = "
     ship_package(spark)
     register(spark)
     token = uuid.uuid4().hex
+    places = [f"_order{i}" for i in range(len(order_by or []))]
+    order = [F.col(c).alias(p) for c, p in zip(order_by or [], places)]
     if names is not None:
-        rows = refuse_nulls(df.select(F.col(names).alias("name"), F.col(key).alias("key"),
-                                      F.col(value).alias("value")), "key", "value", ["name"])
+        rows = refuse_nulls(df.select(F.col(names).alias("name"), F.col(key).alias("key"), F.col(value).alias("value"),
+                                      *order), "key", "value", ["name", *places])
     else:
         # Names depend on the key only; the writer computes each once per file.
-        rows = refuse_nulls(df, key, value).select(F.col(key).alias("key"),
-                                                   F.col(value).alias("value"))
+        rows = refuse_nulls(df.select(F.col(key).alias("key"), F.col(value).alias("value"), *order),
+                            "key", "value", places)
     group = "name" if "name" in rows.columns else "key"
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A fixed partition count: adaptive execution must not coalesce the keys
     # into a few tasks, since each task writes its keys' files sequentially.
-    ordered = rows.repartition(parts, group).sortWithinPartitions(group)
+    ordered = rows.repartition(parts, group).sortWithinPartitions(group, *places).drop(*places)
     (ordered.write.format(FORMAT)
      .mode("overwrite" if mode == "overwrite" else "append")
      .option("token", token)

@@ -60,8 +60,16 @@ def stream_word_counts(lines: DataFrame, run: StreamRun) -> None:
     _run(counts.writeStream.outputMode("update").foreachBatch(table.write_batch), run.checkpoint)
 
 
+WORD_COUNTS = "word string, count bigint"
+
+
 def word_counts_table(spark: SparkSession, output: str) -> DataFrame:
-    return EpochTable(output, ["word"]).latest(spark, "word string, count bigint")
+    return EpochTable(output, ["word"]).latest(spark, WORD_COUNTS)
+
+
+def compact_word_counts(spark: SparkSession, output: str) -> None:
+    """Store one record for each word, between two runs of :func:`stream_word_counts`."""
+    EpochTable(output, ["word"]).compact(spark, WORD_COUNTS)
 
 
 def stream_blank_lines(lines: DataFrame, run: StreamRun) -> None:
@@ -73,9 +81,16 @@ def stream_blank_lines(lines: DataFrame, run: StreamRun) -> None:
     _run(per_file.writeStream.outputMode("update").foreachBatch(table.write_batch), run.checkpoint)
 
 
+BLANK_LINES = "file_id bigint, n_lines bigint, empty_lines bigint"
+
+
 def blank_lines_table(spark: SparkSession, output: str) -> DataFrame:
-    return EpochTable(output, ["file_id"]).latest(
-        spark, "file_id bigint, n_lines bigint, empty_lines bigint")
+    return EpochTable(output, ["file_id"]).latest(spark, BLANK_LINES)
+
+
+def compact_blank_lines(spark: SparkSession, output: str) -> None:
+    """Store one record for each file, between two runs of :func:`stream_blank_lines`."""
+    EpochTable(output, ["file_id"]).compact(spark, BLANK_LINES)
 
 
 def stream_sales_totals(sales: DataFrame, run: StreamRun) -> None:
@@ -87,9 +102,16 @@ def stream_sales_totals(sales: DataFrame, run: StreamRun) -> None:
     _run(totals.writeStream.outputMode("update").foreachBatch(table.write_batch), run.checkpoint)
 
 
+SALES_TOTALS = "person string, n_sales bigint, n_amounts bigint, total double"
+
+
 def sales_totals_table(spark: SparkSession, output: str) -> DataFrame:
-    return EpochTable(output, ["person"]).latest(
-        spark, "person string, n_sales bigint, n_amounts bigint, total double")
+    return EpochTable(output, ["person"]).latest(spark, SALES_TOTALS)
+
+
+def compact_sales_totals(spark: SparkSession, output: str) -> None:
+    """Store one record for each person, between two runs of :func:`stream_sales_totals`."""
+    EpochTable(output, ["person"]).compact(spark, SALES_TOTALS)
 
 
 def stream_windowed_sales(sales: DataFrame, run: StreamRun, lateness: str = "2 hours",
@@ -191,7 +213,22 @@ def stream_new_files_word_counts(files: DataFrame, lines: DataFrame, run: Stream
     _run(files.writeStream.foreachBatch(write), run.checkpoint)
 
 
-def new_files_word_counts_table(spark: SparkSession, output: str) -> DataFrame:
-    stored = EpochTable(f"{output}/counts").rows(spark, "word string, count bigint, last_day date")
+NEW_FILES_COUNTS = "word string, count bigint, last_day date"
+
+
+def _by_word(stored: DataFrame) -> DataFrame:
     return stored.groupBy("word").agg(F.sum("count").cast("long").alias("count"),
                                       F.max("last_day").alias("last_day"))
+
+
+def new_files_word_counts_table(spark: SparkSession, output: str) -> DataFrame:
+    return _by_word(EpochTable(f"{output}/counts").rows(spark, NEW_FILES_COUNTS))
+
+
+def compact_new_files_word_counts(spark: SparkSession, output: str) -> None:
+    """Store one record for each word, between two runs of :func:`stream_new_files_word_counts`.
+
+    The files counted stay on record, as one part.
+    """
+    EpochTable(f"{output}/counts").compact(spark, NEW_FILES_COUNTS, _by_word)
+    EpochTable(f"{output}/files").compact(spark, "file_id bigint")
