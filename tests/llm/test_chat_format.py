@@ -30,7 +30,9 @@ def by_hand(rows):
     return out
 
 
-def test_conversations_read_back_as_they_were(spark):
+@pytest.mark.parametrize("long", [100, 1024])
+def test_conversations_read_back_as_they_were(spark, monkeypatch, long):
+    monkeypatch.setattr("textkv.llm.chat_format.LONG_TURNS", long)
     rows = [(1, 0, "user", FORGED), (1, 1, "assistant", FORGED), (2, 1, "assistant", "é\U0001f600"), (2, 0, "user", None),
             (2, 1, "assistant", "é\U0001f600"), (3, None, None, "x"), (3, 5, "a\nb<|lf|>", "\\<\\|<\\\\||<"), (None, 0, "", ""),
             (4, 0, "assistant", "<"), (4, 1, "assistant", "|"), (4, 2, "assistant", "\n"), (4, 3, "assistant", "\r\n$1\\1 ")]

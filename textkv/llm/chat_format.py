@@ -8,21 +8,22 @@ A turn is written as ``<|im_start|>role``, a line feed, its text, ``<|im_end|>``
 feed.  No text can forge these marks: every ``<|`` in it becomes ``<\|``, every ``<\|``
 becomes ``<\\|`` and so on, which reading undoes.  The loss mask marks what assistants say.
 
-Conversations are written in parts of so many turn numbers, so that a very long one
-is spread over many tasks.  Each part carries its own mask.
+A conversation of very many turns can be written in parts, each with its own mask, so
+that it is spread over many tasks.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textkv.llm.tables import written
-
-TURNS_PER_PART = 64
+# Conversations of more turns are written in parts, if they hold such a share of all
+# rows.  There are at most a million of them.
+LONG_TURNS, LONG_SHARE, TURNS_PER_PART = 1024, 1e-6, 64
 START, END, LINE_FEED = "<|im_start|>", "<|im_end|>\n", "<|lf|>"
 TEXTS_OF_ANY_LENGTH = {"maxStringLen": str((1 << 31) - 1)}
 
@@ -127,17 +128,19 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def format_chats(turns: DataFrame, learn: str = "assistant") -> DataFrame:
+def format_chats(turns: DataFrame, learn: str = "assistant", turns_per_part: int | None = None) -> DataFrame:
     """``id, part, n_turns, text, loss`` from rows ``id, turn, role, text``.
 
     Turns come in order of their number, then role and text; those without a number
-    come first, in a part whose own number is null.  ``loss`` lists ``start, length`` of
+    come first.  With ``turns_per_part``, a part holds so many turn numbers, and one with a
+    null number those without any; else ``part`` is null.  ``loss`` lists ``start, length`` of
     every text whose role is ``learn``, in characters of the part.  Null roles and texts
     are empty; repeated rows are turns of their own; null ids are one conversation.
     """
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     head = F.concat(F.lit(START), F.replace(escaped(role), F.lit("\n"), F.lit(LINE_FEED)), F.lit("\n"))
-    rows = turns.select("id", F.floor(F.col("turn") / TURNS_PER_PART).alias("part"), "turn", role.alias("role"),
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(None).cast("long")
+    rows = turns.select("id", part.alias("part"), "turn", role.alias("role"),
                         head.alias("head"), escaped(text).alias("said"))
     order = Window.partitionBy("id", "part").orderBy("turn", "role", "said")
     size = F.length("head") + F.length("said") + len(END)
@@ -167,6 +170,15 @@ def read_loss(text: Column, loss: Column) -> Column:
     return F.array_join(F.transform(loss, lambda s: unescaped(F.substr(text, s["start"] + 1, s["length"]))), "")
 
 
+def read_back(parts: DataFrame) -> DataFrame:
+    """``id, part, n_turns, chars, said, loss``: every role and text, each ending in a line feed,
+    and what the mask marks."""
+    said = F.transform(read_turns(F.col("text")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return parts.select("id", "part", F.col("n_turns").cast("long").alias("n_turns"),
+                        F.length("text").cast("long").alias("chars"), F.array_join(said, "").alias("said"),
+                        read_loss(F.col("text"), F.col("loss")).alias("loss"))
+
+
 def format_conversations(rows: DataFrame) -> DataFrame:
     """Formats chats kept as rows ``conv_id, turn, role, text`` and reads them back.
 
@@ -174,16 +186,19 @@ def format_conversations(rows: DataFrame) -> DataFrame:
     feed), length and digest of what the loss mask marks, and the formatted length.
     """
     record = F.to_json(F.struct(F.col("turn").cast("long").alias("turn"), "role", "text"), {"ignoreNullFields": "false"})
-    turns = canonical_turns(rows.select("conv_id", record.alias("record")), "conv_id", "record")
-    parts = written(format_chats(turns), "chats")
-    said = F.array_join(F.transform(read_turns(F.col("text")), lambda t: F.concat(
-        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    back = parts.select("id", "n_turns", F.length("text").alias("chars"), F.struct(
-        "part", said.alias("said"), read_loss(F.col("text"), F.col("loss")).alias("loss")).alias("part"))
+    records = rows.select("conv_id", record.alias("record"))
+    least = max(LONG_TURNS, math.ceil(LONG_SHARE * rows.count()))
+    long = F.broadcast(rows.groupBy("conv_id").count().where(F.col("count") > least).select(F.col("conv_id").alias("_long")))
+    is_long = F.col("conv_id").eqNullSafe(F.col("_long"))
+    whole = read_back(format_chats(canonical_turns(records.join(long, is_long, "left_anti"), "conv_id", "record")))
+    parts = read_back(format_chats(canonical_turns(records.join(long, is_long, "left_semi"), "conv_id", "record"),
+                                   turns_per_part=TURNS_PER_PART))
     # A digest needs the whole conversation; its turns are in order and joined already.
-    whole = back.groupBy("id").agg(F.sum("n_turns").alias("n_turns"), F.sum("chars").alias("formatted_chars"),
-                                   F.array_sort(F.collect_list("part")).alias("parts"))
-    whole = whole.withColumns({c: F.array_join(f"parts.{c}", "") for c in ("said", "loss")})
-    return whole.select(F.col("id").alias("conv_id"), "n_turns", F.sha2("said", 256).alias("turns_sha256"),
-                        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
-                        "formatted_chars")
+    joined = parts.groupBy("id").agg(
+        F.sum("n_turns").alias("n_turns"), F.sum("chars").alias("chars"),
+        F.array_sort(F.collect_list(F.struct("part", "said", "loss"))).alias("parts"))
+    joined = joined.select("id", "n_turns", "chars", *[F.array_join(f"parts.{c}", "").alias(c) for c in ("said", "loss")])
+    return whole.drop("part").unionByName(joined).select(
+        F.col("id").alias("conv_id"), "n_turns", F.sha2("said", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.col("chars").alias("formatted_chars"))
