@@ -16,7 +16,7 @@ FILES = [os.path.join(os.environ.get("TOKENIZER_DIR", ""), f) for f in ("byte_bp
 ODD = ["", None, " ", "  ", "a ", " a", "a  b   c", "a\n b", "a\n\n  b\t c \n", "<|endoftext|> <s></s><unk> <0x41>",
        "it's we'll DON'T", "héé \U0001f600\U0001f468‍\U0001f469 中文字符 ไทย",
        "x ▁ y", "▁", "a  b　 c  d\x85 e\x1c f", "\x00 \x01", "é ﻿a​ b", "1234 5678,90  --  ===",
-       "한국어 أهلا", "spaces" + " " * 40 + "end" + " " * 17, "word" * 3000, "\U0001f9ff" * 50]
+       "한국어 أهلا", "End. End, end?! C# F* x². m²! a$$$ 5% b%% (c) d). e.\n", "don't. dogs'. a.b. ...", "spaces" + " " * 40 + "end" + " " * 17, "word" * 3000, "\U0001f9ff" * 50]
 
 
 def by_brute_force(rows):
@@ -62,7 +62,7 @@ def by_brute_force(rows):
 
 @pytest.mark.parametrize("common", [1e-6, 0.01])
 def test_odd_texts_equal_brute_force(spark, monkeypatch, common):
-    monkeypatch.setattr("textkv.llm.token_alignment.COMMON_SHARE", common)
+    monkeypatch.setattr("textkv.llm.tables.COMMON_SHARE", common)
     rows = list(enumerate(ODD)) + [(4, "a "), (90, "a b the end"), (91, "the end of the end")]
     df = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, links int").repartition(3)
     assert sorted(map(tuple, align_corpus(df, *FILES).collect())) == by_brute_force(rows)

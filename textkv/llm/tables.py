@@ -23,12 +23,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
 COMMON_SHARE = 1e-6
 
 
-def joined_by_share(rows: DataFrame, found: DataFrame, key: str, n: str, total: int) -> DataFrame:
+def joined_by_share(rows: DataFrame, found: DataFrame, key: str, n: str, total: int,
+                    share: float | None = None) -> DataFrame:
     """``rows`` joined with ``found``, one row for each ``key`` that ``n`` of the ``total`` rows have.
 
     Common keys would crowd single tasks, so they are sent to where the rows are.
+    They hold at least ``share`` of all rows (by default :data:`COMMON_SHARE`).
     """
-    common = F.col(n) >= COMMON_SHARE * total
+    common = F.col(n) >= (share or COMMON_SHARE) * total
     few = F.broadcast(found.where(common))
     return rows.join(few, key).unionByName(
         rows.join(few.select(key), key, "left_anti").join(found.where(~common), key))

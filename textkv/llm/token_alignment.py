@@ -27,19 +27,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textkv.llm.tables import written
+from textkv.llm.tables import joined_by_share, written
 from textkv.session import ship_package
 
 # Pieces of a text: white space and the word after it, U+001C to U+001F being no white
-# space to either tokenizer.  What a text ends with stays with its last word.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+(?:[^\S\x1c-\x1f]+\Z)?|[^\S\x1c-\x1f]+")
-PIECES_KEPT = 300_000
+# space to either tokenizer.  What a text ends with stays with its last word.  Marks at
+# the end of a word are a piece of their own: neither vocabulary joins them with letters
+# (only "²." is a token, so U+00B2 ends no such word).
+SPACE, MARKS = r"[^\S\x1c-\x1f]", "[!#$%&*,.?]+"
+PIECE = re.compile(rf"{SPACE}*[^\W\d_]+(?<!\u00b2)(?={MARKS}(?:{SPACE}|\Z))"
+                   rf"|{SPACE}*[\S\x1c-\x1f]+(?:{SPACE}+\Z)?|{SPACE}+")
+PIECES_KEPT = 400_000
 TEXTS_AT_ONCE = 256
 # Groups with more links than this are counted by their distinct ids.
 MANY_LINKS = 4096
-# Id pairs that make up at least this share of all entries are common: there are at
-# most a million, so they can be sent to every task.
-COMMON_SHARE = 1e-6
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
@@ -124,7 +125,7 @@ class Aligner:
 
     def _align(self, pieces: list[str]) -> Pieces:
         """Align pieces, written one after the other."""
-        text = " ." + "".join(pieces)  # a word of its own, so that every piece follows one
+        text = " a" + "".join(pieces)  # a word of its own, so that every piece follows one
         raw = text.encode()
         got_a, got_b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
         list_a, list_b = got_a.ids, [p.id for p in got_b]
@@ -166,8 +167,8 @@ class Aligner:
                       counts, np.diff(np.searchsorted(group, edges)), pairs, links)
 
     def _learn(self, new: set[str]) -> None:
-        # A piece that ends in white space can't be followed by another.
-        closed = [p for p in new if not p[-1].isspace()]
+        # Marks must follow a letter, and nothing can follow a piece that ends in white space.
+        closed = [p for p in new if p[0].isspace() and not p[-1].isspace()]
         open_ = list(new.difference(closed))
         runs = [closed[i:i + 4096] for i in range(0, len(closed), 4096)] + [[p] for p in open_]
         self.number.update(zip(closed + open_, range(len(self.number), len(self.number) + len(new))))
@@ -263,11 +264,7 @@ def align_corpus(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
     counts = written(pair_counts(aligned), "pair-counts")
     entries = aligned.select("row", F.explode(F.arrays_zip("pairs", "links")).alias("e")).select(
         "row", F.col("e.pairs").alias("pair"), F.col("e.links").alias("links"))
-    # Common pairs would crowd single tasks, so they are looked up where they are.
-    least = COMMON_SHARE * (counts.agg(F.sum("n")).first()[0] or 0)
-    common, rare = F.broadcast(counts.where(F.col("n") >= least)), counts.where(F.col("n") < least)
-    found = entries.join(common, "pair").unionByName(
-        entries.join(common, "pair", "left_anti").join(rare, "pair"))
+    found = joined_by_share(entries, counts, "pair", "n", counts.agg(F.sum("n")).first()[0] or 0)
     sums = found.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"),
                                     F.sum(F.col("links") * F.col("n")).alias("count_sum"))
     return aligned.drop("pairs", "links").join(sums, "row", "left").drop("row").fillna(0, ["n_best", "count_sum"])
