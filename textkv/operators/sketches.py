@@ -7,6 +7,7 @@ Greenwald-Khanna summary); this module adds what Spark lacks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -75,14 +76,8 @@ def _misra_gries(capacity: int):
     return run
 
 
-def frequent_items(df: DataFrame, item: str, min_share: float, error_share: float) -> DataFrame:
-    """Items whose share of all occurrences may reach ``min_share``, with counts
-    that overestimate by at most ``error_share`` of all occurrences.
-
-    ``item, count_est``: every item with a true share >= ``min_share`` is
-    listed; listed items have a true share >= ``min_share - error_share``.
-    """
-    capacity = int(1.0 / error_share)
+def _estimated_counts(df: DataFrame, item: str, capacity: int) -> tuple[DataFrame, int]:
+    """``item, count_est`` of the items that the summaries hold, and the number of all items."""
     shared_dir(df.sparkSession)
     # At most ``capacity`` rows per partition; stored once, read twice below.
     summaries = heavy_hitters(df, item, capacity).checkpoint()
@@ -92,10 +87,32 @@ def frequent_items(df: DataFrame, item: str, min_share: float, error_share: floa
         F.sum("counter").alias("subtracted"), F.sum("n").alias("total"))
     # One row of totals: the number of items and the error bound.
     subtracted, total = totals.first()
-    subtracted, total = int(subtracted or 0), int(total or 0)
-    est = F.col("counter") + F.lit(subtracted)
-    return merged.select(F.col("item").alias(item), est.alias("count_est")).where(
-        F.col("count_est") >= F.lit(min_share * total))
+    est = F.col("counter") + F.lit(int(subtracted or 0))
+    return merged.select(F.col("item").alias(item), est.alias("count_est")), int(total or 0)
+
+
+def frequent_items(df: DataFrame, item: str, min_share: float, error_share: float) -> DataFrame:
+    """Items whose share of all occurrences may reach ``min_share``, with counts
+    that overestimate by at most ``error_share`` of all occurrences.
+
+    ``item, count_est``: every item with a true share >= ``min_share`` is
+    listed; listed items have a true share >= ``min_share - error_share``.
+    """
+    counts, total = _estimated_counts(df, item, int(1.0 / error_share))
+    return counts.where(F.col("count_est") >= F.lit(min_share * total))
+
+
+def measured_fanout(df: DataFrame, key: str, min_share: float = 0.01, groups: int | None = None) -> dict[str, int]:
+    """A fan-out for the hot keys of ``df``, found in one scan with bounded memory.
+
+    Keys that hold at least ``min_share`` of the rows, so a few for each hundredth,
+    are spread over a like share of ``groups`` partial groups (default: four for
+    each shuffle partition), two at least.
+    """
+    groups = groups or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts, total = _estimated_counts(df, key, math.ceil(10 / min_share))
+    hot = counts.where(F.col("count_est") >= F.lit(min_share * total)).collect()
+    return {row[key]: max(2, math.ceil(groups * row.count_est / total)) for row in hot}
 
 
 def bernoulli_sample(df: DataFrame, key: list[str], fraction: float, seed: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from textkv.plans import (estimates, incremental, jobs, line_records, routing, runs, sales, sellers,
+from textkv.plans import (estimates, exports, incremental, jobs, line_records, routing, runs, sales, sellers,
                           vocabulary, words)
 
 PLANS = {
@@ -34,6 +34,7 @@ PLANS = {
     **{name: getattr(line_records, name) for name in ("log_message_patterns", "text_table_load")},
     **{name: getattr(sellers, name) for name in (
         "sales_ledger", "seller_retention", "unusual_sales", "seller_statement_files")},
+    **{name: getattr(exports, name) for name in ("route_export_snapshots", "restore_text_files")},
     **{name: getattr(estimates, name) for name in (
         "approx_distinct_words", "heavy_hitter_words", "approx_sale_quantiles",
         "sampled_word_count", "approx_distinct_sellers_daily")},

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from textkv.functions.text import utc_day, utc_day_text
 from textkv.operators.keyed import Fanout, MeanOf, combine_per_key, sum_per_key
+from textkv.operators.sketches import measured_fanout
 from textkv.operators.udfs import apply_scalar, format_count_udf
 from textkv.session import new_run_dir
 from textkv.sources.tables import SCHEMAS, read_table
 from textkv.sinks.batch_table import BatchTable, in_batches
 
-HOT_PERSON_FANOUT = {"rep-0qz7": 32}
-
 
 def unique_sales(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
     """One row per ``record_id``.
@@ -47,11 +46,14 @@ def sales_total_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_key_fanout_sum(spark: SparkSession, data_dir: str,
-                       fanout: Fanout = HOT_PERSON_FANOUT) -> DataFrame:
+                       fanout: Fanout = None) -> DataFrame:
     """:func:`sales_total_per_person` with hot persons summed over partial groups first.
 
+    Without a given ``fanout`` the persons' measured shares of the deliveries decide.
     Partial groups come from a hash of ``record_id``, so retries rebuild them.
     """
+    if fanout is None:
+        fanout = measured_fanout(read_table(spark, data_dir, "sales_records"), "person")
     return _person_totals(unique_sales(spark, data_dir, ["person", "amount"]), fanout=fanout)
 
 

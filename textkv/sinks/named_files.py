@@ -173,16 +173,27 @@ class NamedFilesWriter(DataSourceArrowWriter):
             out.write(json.dumps([m.listing for m in messages if m is not None and m.listing]).encode())
 
     def abort(self, messages: list) -> None:
-        _remove_folder(self._staging())
+        remove_folder(self._staging())
 
 
-def _remove_folder(path: str) -> None:
+def remove_folder(path: str) -> None:
     import pyarrow.fs as pafs
     fs, name = _fs(path)
     if fs.get_file_info(name).type != pafs.FileType.NotFound:
         fs.delete_dir(name)
 
 
+def move_into_place(staged: str, target: str) -> None:
+    """Move a staged file to its final place, unless that has been done already."""
+    import pyarrow.fs as pafs
+    fs, final = _fs(target)
+    source = _fs(staged)[1]
+    if fs.get_file_info(source).type == pafs.FileType.NotFound and fs.get_file_info(final).type == pafs.FileType.File:
+        return
+    fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
+    fs.move(source, final)
+
+
 def _on_files(files: DataFrame, act: Callable) -> DataFrame:
     """``files`` as it is, after ``act(fs, rows)`` has run for each batch of its rows on the executors.
 
@@ -217,18 +228,12 @@ def _publish(spark: SparkSession, root: str, token: str, name: Column | None, ov
     long, twice, example = files.groupBy("filename").agg(F.count(F.lit(1)).alias("n"), F.first(longest).alias("bytes")).agg(
         F.count_if(F.col("bytes") > MAX_NAME_BYTES), F.count_if(F.col("n") > 1), F.max_by("filename", "bytes")).first()
     if long or twice:
-        _remove_folder(staging)
+        remove_folder(staging)
         raise ValueError(f"{long} file names are too long, such as {example[:80]!r}...; write with shorten=True"
                          if long else "two files of one write got the same final name")
 
     def move(file: dict) -> None:
-        import pyarrow.fs as pafs
-        fs, target = _fs(f"{root}/{file['filename']}")
-        staged = _fs(file["staged"])[1]
-        if fs.get_file_info(staged).type == pafs.FileType.NotFound and fs.get_file_info(target).type == pafs.FileType.File:
-            return
-        fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-        fs.move(staged, target)
+        move_into_place(file["staged"], f"{root}/{file['filename']}")
 
     def remove(file: dict) -> None:
         import pyarrow.fs as pafs
@@ -247,21 +252,22 @@ def _publish(spark: SparkSession, root: str, token: str, name: Column | None, ov
             kept = every.where(F.col("token") == token).select("filename")
             _on_files(old.select("filename").distinct().join(kept, "filename", "left_anti"), remove).count()
             for earlier in tokens:
-                _remove_folder(f"{root}/{MANIFEST_DIR}/{WRITE_COL}={earlier}")
-    _remove_folder(staging)
+                remove_folder(f"{root}/{MANIFEST_DIR}/{WRITE_COL}={earlier}")
+    remove_folder(staging)
 
 
-def file_digests(files: DataFrame, root: str) -> DataFrame:
+def file_digests(files: DataFrame, root: str, compression: str | None = None) -> DataFrame:
     """``files`` (with ``filename`` under ``root``) and what each holds: lines, bytes, last line, MD5.
 
     Adds ``n_read, n_bytes, last_line, digest``; files are streamed on the executors.
+    ``compression`` "detect" reads files ending in ``.gz`` or ``.bz2`` uncompressed.
     """
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def read(file: dict) -> dict:
         fs, path = _fs(f"{root.rstrip('/')}/{file['filename']}")
         md5, lines, size, last = hashlib.md5(), 0, 0, b""
-        with fs.open_input_stream(path, compression=None) as stream:
+        with fs.open_input_stream(path, compression=compression) as stream:
             while data := stream.read(1 << 20):
                 md5.update(data)
                 lines += data.count(b"\n")
