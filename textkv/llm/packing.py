@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from textkv.session import ship_package
 
 DOCS_PER_GROUP = 4000
-WORDS_KEPT = 1_500_000
+WORDS_KEPT = 500_000
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -41,8 +41,9 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        # The vocabulary is lower-case; only ASCII is lower-cased alike everywhere.
-        split = [(text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+        # The vocabulary is lower-case; only ASCII is lower-cased alike everywhere.  Special
+        # tokens, which begin with "<|", are told from other text by their case.
+        split = [(text.lower() if text.isascii() and "<|" not in text else text).replace("\n", " ").split(" ")
                  for text in texts]
         if len(self.known) > WORDS_KEPT:
             self.known = {}

@@ -2,8 +2,9 @@
 
 Candidates are found by pattern and hashed.  The hashes are counted over the
 whole corpus by distinct repository and distinct owner: a value that many
-owners hold is an example copied from documentation, while a varied value that
-one owner alone holds looks like a live credential.  The count also makes a
+owners hold, or that stands in many repositories, is an example copied from
+documentation, while a varied value in few repositories of one owner looks like
+a live credential.  The count also makes a
 wider pattern usable: bare tokens of mixed letters and digits, far too common
 to report on their own, are reported where they belong to a single owner.
 """
@@ -49,13 +50,14 @@ def _matches(text: Column, rank: int) -> Column:
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  repo_col: str = "doc_id", owner_col: str = "source",
-                 example_owners: int = 3) -> DataFrame:
+                 example_owners: int = 3, example_repos: int = 10) -> DataFrame:
     """One row per document: ``id, secrets``.
 
     ``secrets`` is an array, in order of ``start`` and kind, of ``start, rank,
     end`` (code points, end exclusive; ``rank`` indexes :data:`KINDS`),
     ``n_repos, n_owners``, and ``verdict``: "example" from ``example_owners``
-    owners on, "live" for varied values of one owner, else "unclear".  Matches
+    owners or ``example_repos`` repositories on, else "live" for varied values of
+    one owner, else "unclear".  Matches
     of the bare kind appear only as "live", and only where no other kind found
     the same value in the document.
 
@@ -91,7 +93,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .groupBy("digest", "owner").agg(F.count(F.lit(1)).alias("repos"))
               .groupBy("digest").agg(F.sum("repos").alias("n_repos"),
                                      F.count(F.lit(1)).alias("n_owners")))
-    verdict = (F.when(F.col("n_owners") >= example_owners, "example")
+    verdict = (F.when((F.col("n_owners") >= example_owners) | (F.col("n_repos") >= example_repos), "example")
                .when((F.col("n_owners") == 1) & F.col("varied"), "live")
                .otherwise("unclear"))
     judged = rows.join(spread, "digest", "left").withColumn("verdict", verdict)

@@ -66,8 +66,14 @@ def assign_shards(rows: DataFrame, key: str, size: str, tie: str, shards: int,
     # One row per range, so both tables below are bounded by the parameters.
     pieces = placed.groupBy("_range").agg(
         F.ceil(F.sum(size) / (2 * total / ranges)).cast("int").alias("_pieces"))
-    placed = (placed.join(F.broadcast(pieces), "_range")
-              .withColumn("_piece", F.pmod(F.xxhash64(tie), F.col("_pieces")).cast("int")))
+    placed = placed.join(F.broadcast(pieces), "_range")
+    # Only keys too large to stay whole are split, at most shards / whole_group of them.
+    largest = whole_group * total / shards
+    hot = (placed.where("_pieces > 1").groupBy(k.alias("_hot")).agg(F.sum(size).alias("_group"))
+           .where(F.col("_group") > largest).select("_hot"))
+    placed = placed.join(F.broadcast(hot), k == F.col("_hot"), "left")
+    part_of = F.when(F.col("_hot").isNull(), F.xxhash64(k)).otherwise(F.xxhash64(tie))
+    placed = placed.withColumn("_piece", F.pmod(part_of, F.col("_pieces")).cast("int"))
     before = Window.orderBy("_range", "_piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed.groupBy("_range", "_piece")
               .agg(F.sum(size).alias("_size"), F.count(F.lit(1)).alias("_rows"))
@@ -83,7 +89,7 @@ def assign_shards(rows: DataFrame, key: str, size: str, tie: str, shards: int,
               .withColumn("_rank", F.col("_rows_before") + F.row_number().over(piece) - 1)
               .withColumn("_group", F.sum(size).over(group))
               .withColumn("_group_end", F.max("_end").over(group)))
-    together = F.col("_group") <= whole_group * total / shards
+    together = F.col("_group") <= largest
     middle = F.when(together, F.col("_group_end") - F.col("_group") / 2).otherwise(
         F.col("_end") - F.col(size) / 2)
     placed = placed.withColumn(
