@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from textkv.streaming import jobs as S
@@ -95,3 +97,24 @@ def test_new_files_are_counted_once(spark, scratch):
     got = {r.word: (r["count"], str(r.last_day))
            for r in S.new_files_word_counts_table(spark, run.output).collect()}
     assert got == {"a": (1, "2026-01-01"), "b": (2, "2026-01-02"), "c": (2, "2026-01-03")}
+
+
+def test_state_is_on_disk_in_few_partitions(spark, scratch):
+    # Made-up sales.  The session asks for more partitions than a small cluster has use for.
+    _sales_rows(spark, [(1, "p", 1.5, "2026-01-01 10:00:00", "2026-01-01 10:05:00")], f"{scratch}/in")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", f"{S.STATE_STORE}.providerClass")}
+    asked = {"spark.sql.shuffle.partitions": "60", f"{S.STATE_STORE}.providerClass":
+             "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
+    try:
+        for k, v in asked.items():
+            spark.conf.set(k, v)
+        S.stream_sales_totals(spark.readStream.schema(SALES).parquet(f"{scratch}/in"),
+                              S.StreamRun(f"{scratch}/ck", f"{scratch}/out"))
+        assert {k: spark.conf.get(k) for k in asked} == asked
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    with open(f"{scratch}/ck/offsets/0") as offsets:
+        kept = json.loads(offsets.read().splitlines()[1])["conf"]
+    assert int(kept["spark.sql.shuffle.partitions"]) == 2 * spark.sparkContext.defaultParallelism
+    assert kept[f"{S.STATE_STORE}.providerClass"].endswith("RocksDBStateStoreProvider")
