@@ -28,7 +28,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,16 +50,10 @@ MOST_TURNS = 8
 # Segments are paired with so many that follow.  Where a third of 48 segments
 # agree, the odds that no two of them are this close are below one in a million.
 PAIR_REACH = 12
-# Frequent shingles are those in so many documents of a sample.  A segment made
-# of nothing else (a shared passage) says little, and a document leaves it out if
-# this share of its segments holds a rare one.  In a large group of copies the
-# shared shingles are themselves frequent, and such documents keep all segments.
-SAMPLE_DOCS, SAMPLE_FREQUENT, MOSTLY_RARE = 4096, 8, 0.9
 BROADCAST_ROWS = 1_000_000
 
 
-def segment_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int,
-                 paired: bool = False) -> np.ndarray:
+def segment_keys(shingles: np.ndarray, percent: int, paired: bool = False) -> np.ndarray:
     """Hashes of the content of a set's segments, for each size class it can meet partners in.
 
     If ``paired``, each hash stands for two segments that are close to each other.
@@ -68,8 +61,7 @@ def segment_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int,
     size, t = len(shingles), percent / 100
     if not size:
         return shingles
-    rare = _is_rare(shingles, frequent)
-    keys, telling = [shingles[:0]], [rare[:0]]
+    keys = [shingles[:0]]
     for k in _classes(size, t):
         segments = math.floor((1 - t) / (1 + t) * 2 * CLASS_RATIO ** (k + 1) + 1e-9) + 1
         if segments == 1:  # only equal sets are similar
@@ -78,15 +70,12 @@ def segment_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int,
         for turn in range(min(MOST_TURNS, math.ceil(SEGMENTS / segments))):
             hashes = mixed(shingles + np.uint64(turn)) if turn else shingles
             order = np.argsort(hashes)
-            turns.append(_contents(hashes[order], rare[order], segments,
-                                   (k * MOST_TURNS + turn) * SEGMENTS))
-        content, filled, tells = map(np.concatenate, zip(*turns))
+            turns.append(_contents(hashes[order], segments, (k * MOST_TURNS + turn) * SEGMENTS))
+        content, filled = map(np.concatenate, zip(*turns))
         for apart in range(1, PAIR_REACH + 1) if paired else (0,):
             both = filled & np.roll(filled, -apart)
             keys.append((mixed(content + mixed(np.roll(content, -apart))) if apart else content)[both])
-            telling.append((tells | np.roll(tells, -apart))[both])
-    every, tells = np.concatenate(keys), np.concatenate(telling)
-    return every[tells] if tells.sum() >= MOSTLY_RARE * len(tells) else every
+    return np.concatenate(keys)
 
 
 def _classes(size: int, t: float) -> tuple[int, ...]:
@@ -95,23 +84,14 @@ def _classes(size: int, t: float) -> tuple[int, ...]:
     return (own, own + 1) if size >= t * CLASS_RATIO ** (own + 1) - 1 else (own,)
 
 
-def _is_rare(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    if not len(frequent):
-        return np.ones(len(shingles), bool)
-    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-    return frequent[at] != shingles
-
-
-def _contents(hashes: np.ndarray, rare: np.ndarray, segments: int, place: int) -> tuple:
-    """A hash of each segment, whether it holds any shingle, and whether a rare one."""
+def _contents(hashes: np.ndarray, segments: int, place: int) -> tuple:
+    """A hash of each segment, and whether it holds any shingle."""
     used = min(segments, SEGMENTS)
     edges = np.array([min((i << 64) // segments, (1 << 64) - 1) for i in range(used + 1)], "u8")
     cuts = np.searchsorted(hashes, edges)
-    sums, rares = (np.concatenate([[v.dtype.type(0)], np.cumsum(v)])[cuts]
-                   for v in (mixed(hashes), rare.astype("i8")))
-    filled = np.diff(cuts) > 0
+    sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(mixed(hashes))])[cuts]
     places = np.arange(place + 1, place + 1 + used, dtype="u8")
-    return mixed(np.diff(sums) + mixed(places)), filled, np.diff(rares) > 0
+    return mixed(np.diff(sums) + mixed(places)), np.diff(cuts) > 0
 
 
 class SignatureTree:
@@ -186,23 +166,7 @@ def _text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
 
-def _frequent_shingles(texts: DataFrame, n: int) -> np.ndarray:
-    """Shingles that are frequent in a sample of documents; they only steer the search."""
-    share = SAMPLE_DOCS / max(1, texts.count())
-    sample = texts.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30))
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(n)
-        for batch in batches:
-            for text in batch.column("text"):
-                yield pa.RecordBatch.from_pydict({"s": shingler.shingles(text.as_py()).view("i8")})
-
-    found = (sample.mapInArrow(shingles, "s long").groupBy("s").count()
-             .where(F.col("count") >= SAMPLE_FREQUENT).orderBy(F.desc("count"), "s").limit(200_000))
-    return np.sort(np.array([r.s for r in found.collect()], "i8").view("u8"))
-
-
-def _sets(texts: DataFrame, n: int, percent: int, frequent: Broadcast, paired: bool = False) -> DataFrame:
+def _sets(texts: DataFrame, n: int, percent: int, paired: bool = False) -> DataFrame:
     """Each document's ``id, n_shingles, node`` (a hash of its set) and segment ``keys``."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(n)
@@ -213,7 +177,7 @@ def _sets(texts: DataFrame, n: int, percent: int, frequent: Broadcast, paired: b
                 sizes.append(len(s))
                 nodes.append(int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(),
                                             "little", signed=True))
-                keys.append(segment_keys(s, frequent.value, percent, paired).view("i8"))
+                keys.append(segment_keys(s, percent, paired).view("i8"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "keys"])
@@ -266,9 +230,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     """
     ship_package(docs.sparkSession)
     texts = _text(docs, id_col, text_col)
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, n))
-    sets = written(_sets(texts, n, percent, frequent), "sets")
-    groups = written(_similar(sets, texts, n, percent, frequent), "groups")
+    sets = written(_sets(texts, n, percent), "sets")
+    groups = written(_similar(sets, texts, n, percent), "groups")
     labelled = sets.join(groups, "node", "left").select(
         "id", "n_shingles", F.coalesce("component", "node").alias("c"))
     first = labelled.where("n_shingles > 0").groupBy("c").agg(F.min("id").alias("component"))
@@ -305,7 +268,7 @@ def _sizes(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
 
-def _similar(sets: DataFrame, texts: DataFrame, n: int, percent: int, frequent: Broadcast) -> DataFrame:
+def _similar(sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """``node, component`` for the nodes that are linked with another one."""
     blocks = _blocks(sets)
     large = _sizes(blocks).where(F.col("size") > CHUNK)
@@ -313,7 +276,7 @@ def _similar(sets: DataFrame, texts: DataFrame, n: int, percent: int, frequent:
         chained = blocks.join(large, "component", "left_semi")
         ids = sets.join(chained, "node", "left_semi").select(F.col("id").alias("of")).distinct()
         again = _sets(texts.join(ids, F.col("id").eqNullSafe(F.col("of")), "left_semi"),
-                      n, percent, frequent, paired=True)
+                      n, percent, paired=True)
         again = written(again.join(chained, "node", "left_semi"), "paired-sets")
         blocks = blocks.join(large, "component", "left_anti").select("node", "component").unionByName(
             _blocks(again).select("node", "component"))
