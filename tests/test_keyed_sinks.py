@@ -236,3 +236,14 @@ def test_keys_too_long_for_a_file_name_are_written(spark, scratch):
     refused = routing.null_key_quarantine(spark, scratch, output=scratch + "/passed")
     assert [tuple(r) for r in refused.collect()] == [(2, key, "null payload")]
     assert sorted(r.line for r in read_named_files(spark, scratch + "/passed").collect()) == ["x", "y"]
+
+
+def test_values_are_written_as_often_as_their_row_says(spark, scratch):
+    # Made-up words; one value holds a line break, and one fills more than a block.
+    rows = [("k", "a", 3), ("k", "x\ny", 2), ("j", "b" * 1000, 2500)]
+    df = spark.createDataFrame(rows, "key string, value string, times long")
+    manifest = write_named_files(df, f"{scratch}/out", naming="{key}", times="times")
+    assert sorted((r.key, r.n_values, r.n_lines) for r in manifest.collect()) == [("j", 2500, 2500), ("k", 5, 7)]
+    with open(f"{scratch}/out/k") as k, open(f"{scratch}/out/j") as j:
+        assert sorted(k.read().splitlines()) == ["a"] * 3 + ["x"] * 2 + ["y"] * 2
+        assert j.read() == ("b" * 1000 + "\n") * 2500

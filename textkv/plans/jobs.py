@@ -108,6 +108,15 @@ def _length_pairs(lines: DataFrame) -> DataFrame:
     return words.select(word_length_key("word").alias("key"), F.col("word").alias("value"))
 
 
+def _counted_length_pairs(lines: DataFrame) -> DataFrame:
+    """:func:`_length_pairs` with one row for each distinct word and how many ``times`` it occurs.
+
+    Most words are of a few lengths, so one task writes a large part of all occurrences;
+    it only has to sort the distinct words.
+    """
+    return _length_pairs(lines).groupBy("key", "value").agg(F.count(F.lit(1)).alias("times"))
+
+
 def words_by_length_job(spark: SparkSession, input_path: str, output: str | None = None,
                         staging_location: str | None = None, mode: str = "error",
                         input_format: str = "table") -> tuple[str, DataFrame]:
@@ -160,9 +169,10 @@ def shard_named_files(spark: SparkSession, data_dir: str, base: str = "words",
                       output: str | None = None) -> DataFrame:
     """One file per word length named by its shard index and the file count."""
     root = output or new_run_dir(spark, "shards")
-    pairs = _length_pairs(distinct_lines(read_table(spark, data_dir, "text_lines")))
+    pairs = _counted_length_pairs(distinct_lines(read_table(spark, data_dir, "text_lines")))
     manifest = write_named_files(pairs, root, key="key", value="value", prefix=base,
-                                 shard_template=template, extension=extension)
+                                 shard_template=template, extension=extension,
+                                 times="times")
     per_file = named_file_stats(spark, root)
     return manifest.select("key", F.col("filename").alias("file_name")) \
         .join(per_file, "file_name").select("key", "file_name", "n_lines")
