@@ -125,9 +125,9 @@ def words_by_length_job(spark: SparkSession, input_path: str, output: str | None
     Files are named ``key + uid + '.txt'`` under the output prefix.
     """
     root = resolve_output(output, staging_location)
-    pairs = _length_pairs(read_line_input(spark, input_path, input_format))
+    pairs = _counted_length_pairs(read_line_input(spark, input_path, input_format))
     manifest = write_named_files(pairs, root, key="key", value="value", prefix="",
-                                 naming="{key}{uid}", extension=".txt", mode=mode)
+                                 naming="{key}{uid}", extension=".txt", mode=mode, times="times")
     return root, manifest
 
 
