@@ -30,7 +30,7 @@ def _tokens(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _with_templates(lines: DataFrame, depth: int, min_tokens: int, long_line: int) -> DataFrame:
+def _with_templates(lines: DataFrame, depth: int, min_tokens: int) -> DataFrame:
     """``lines`` with ``template``, a hash of the line with its numbers as fields, ``tokens`` and
     ``fields``, 1 if it has any; and the ``leaf`` of the tree where lines can be compared.
 
@@ -55,7 +55,7 @@ def _with_templates(lines: DataFrame, depth: int, min_tokens: int, long_line: in
     lines = lines.withColumn("few", F.when(plain, line).otherwise(few)).withColumn(
         "fields", F.when(plain | (F.col("numbers") == 0), 0).otherwise(1))
     template = F.when((split >= min_tokens) | line.rlike(r"\p{L}"), F.xxhash64(split, few))
-    compared = (split > F.greatest(F.lit(depth), F.lit(WORDS_ALIKE))) & (split >= min_tokens) & (split < long_line)
+    compared = (split > F.greatest(F.lit(depth), F.lit(WORDS_ALIKE))) & (split >= min_tokens)
     leaf = F.when(compared, F.xxhash64(split, F.substring_index(few, " ", depth)))
     return lines.select("id", "version", "at", tokens.alias("tokens"), "fields", template.alias("template"),
                         leaf.alias("leaf"), F.when(compared, few).alias("line"))
@@ -106,8 +106,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
                        F.posexplode(F.split(text_col, "\n", -1)).alias("at", "line"))
     clean = F.trim(F.regexp_replace("line", r"\s+", " "))
-    rows = written(_with_templates(rows.select("id", "version", "at", clean.alias("line")), depth, min_tokens,
-                                   long_line), "lines").where("template IS NOT NULL")
+    rows = written(_with_templates(rows.select("id", "version", "at", clean.alias("line")), depth, min_tokens),
+                   "lines").where("template IS NOT NULL")
     enough = 1 + F.pow(F.lit(2.0), "fields") * (
         F.when(F.col("tokens") >= long_line, 2).when(F.col("tokens") >= min_tokens, min_docs)
         .otherwise(min_docs_short) - 1)
