@@ -72,3 +72,10 @@ def test_filters_reach_the_scan(spark, sf0001):
     records = read_table(spark, sf0001, "routed_records").where(F.col("route_key").isNotNull())
     plan = records._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(route_key)]" in plan
+
+
+def test_words_of_lines_pass_without_a_table_for_each_line(spark):
+    df = spark.createDataFrame([(1, "a b")], "id long, line string")
+    found = apply_table_function(df, word_offsets_udtf(), "line", ["id"], ["char_offset", "word"])
+    plan = found._jdf.queryExecution().toString()
+    assert "BatchEvalPythonUDTF" in plan and "ArrowEvalPythonUDTF" not in plan

@@ -42,8 +42,11 @@ def format_count_udf():
 
 
 def word_offsets_udtf():
-    """:class:`WordOffsets` as an Arrow-optimized table function."""
-    return udtf(WordOffsets, returnType="char_offset int, word string", useArrow=True)
+    """:class:`WordOffsets` as a table function.
+
+    Without Arrow, which would make a table of its own for the few words of each line.
+    """
+    return udtf(WordOffsets, returnType="char_offset int, word string", useArrow=False)
 
 
 def apply_table_function(df: DataFrame, fn, arg: str, keep: list[str],
