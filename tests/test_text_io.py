@@ -34,6 +34,14 @@ def test_compressed_files(spark, scratch):
     assert sorted(r.line for r in read_text(spark, scratch).collect()) == ["g", "g", "z", "z"]
 
 
+def test_many_small_key_files_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(40).selectExpr("concat('k', id) AS key", "'x' AS value")
+    text.write_key_dirs(rows, f"{scratch}/out")
+    tasks = {name.split("-")[1] for _, _, names in os.walk(f"{scratch}/out") for name in names
+             if name.startswith("part-")}
+    assert len(tasks) > 1
+
+
 def test_missing_glob_fails(spark, scratch):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_text(spark, f"{scratch}/nothing-*.txt").collect()
