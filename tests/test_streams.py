@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,14 @@ def test_state_is_on_disk_in_few_partitions(spark, scratch):
         kept = json.loads(offsets.read().splitlines()[1])["conf"]
     assert int(kept["spark.sql.shuffle.partitions"]) == 2 * spark.sparkContext.defaultParallelism
     assert kept[f"{S.STATE_STORE}.providerClass"].endswith("RocksDBStateStoreProvider")
+
+
+def test_keyed_files_of_a_batch_are_written_by_several_tasks(spark, scratch):
+    # Made-up records with a key each.
+    _land(spark, [(i, f"k{i}", "x", "2026-01-01 00:00:00") for i in range(40)],
+          "entry_id long, route_key string, payload string, emitted_at string", ["emitted_at"], f"{scratch}/in")
+    S.stream_keyed_files(spark.readStream.schema(RECORDS).parquet(f"{scratch}/in"),
+                         S.StreamRun(f"{scratch}/ck", f"{scratch}/out"), f"{scratch}/held")
+    tasks = {name.split("-")[1] for _, _, names in os.walk(f"{scratch}/out/data") for name in names
+             if name.startswith("part-")}
+    assert len(tasks) > 1
