@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from textkv.sinks import text
 from textkv.sinks.text import read_lines, write_lines
+from textkv.sources.tables import read_or_empty
 from textkv.sources.text import int_range, read_text
 
 
@@ -42,6 +43,12 @@ def test_many_small_key_files_are_written_by_several_tasks(spark, scratch):
     assert len(tasks) > 1
 
 
+def test_an_empty_table_takes_no_tasks(spark, scratch):
+    empty = read_or_empty(spark, "word string, count bigint", f"{scratch}/nothing")
+    assert empty.dtypes == [("word", "string"), ("count", "bigint")] and empty.collect() == []
+    assert empty.rdd.getNumPartitions() == 0
+
+
 def test_missing_glob_fails(spark, scratch):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_text(spark, f"{scratch}/nothing-*.txt").collect()
