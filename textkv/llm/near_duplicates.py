@@ -25,6 +25,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +42,9 @@ PIVOTS = 16
 LEAF = 16
 # A size class spans this ratio; all its sets are cut into equally many segments.
 CLASS_RATIO = 1.5
-# Similar sets agree in more than a third of their segments, so large sets need
-# only so many: the odds that none of them agrees are below one in a billion.
-SEGMENTS = 48
 # An empty segment says nothing and is left out, though in small sets it may be
-# the one that agrees.  Sets of fewer segments are therefore cut in several ways.
+# the one that agrees.  Sets of fewer segments than this are therefore cut in several ways.
+SEGMENTS = 48
 MOST_TURNS = 8
 # Segments are paired with so many that follow.  Where a third of 48 segments
 # agree, the odds that no two of them are this close are below one in a million.
@@ -66,16 +65,16 @@ def segment_keys(shingles: np.ndarray, percent: int, paired: bool = False) -> np
         segments = math.floor((1 - t) / (1 + t) * 2 * CLASS_RATIO ** (k + 1) + 1e-9) + 1
         if segments == 1:  # only equal sets are similar
             continue
-        turns = []
         for turn in range(min(MOST_TURNS, math.ceil(SEGMENTS / segments))):
-            hashes = mixed(shingles + np.uint64(turn)) if turn else shingles
-            order = np.argsort(hashes)
-            turns.append(_contents(hashes[order], segments, (k * MOST_TURNS + turn) * SEGMENTS))
-        content, filled = map(np.concatenate, zip(*turns))
-        for apart in range(1, PAIR_REACH + 1) if paired else (0,):
-            both = filled & np.roll(filled, -apart)
-            keys.append((mixed(content + mixed(np.roll(content, -apart))) if apart else content)[both])
-    return np.concatenate(keys)
+            hashes = np.sort(mixed(shingles + np.uint64(turn))) if turn else shingles
+            keys.append(_contents(hashes, segments, (k * MOST_TURNS + turn) << 32))
+    found = np.concatenate(keys)
+    return paired_keys(found) if paired else found
+
+
+def paired_keys(keys: np.ndarray) -> np.ndarray:
+    """A hash for every two of a set's segment ``keys`` that are close to each other."""
+    return np.concatenate([mixed(keys + mixed(np.roll(keys, -apart))) for apart in range(1, PAIR_REACH + 1)])
 
 
 def _classes(size: int, t: float) -> tuple[int, ...]:
@@ -84,14 +83,17 @@ def _classes(size: int, t: float) -> tuple[int, ...]:
     return (own, own + 1) if size >= t * CLASS_RATIO ** (own + 1) - 1 else (own,)
 
 
-def _contents(hashes: np.ndarray, segments: int, place: int) -> tuple:
-    """A hash of each segment, and whether it holds any shingle."""
-    used = min(segments, SEGMENTS)
-    edges = np.array([min((i << 64) // segments, (1 << 64) - 1) for i in range(used + 1)], "u8")
-    cuts = np.searchsorted(hashes, edges)
+@lru_cache(maxsize=256)
+def _edges(segments: int) -> np.ndarray:
+    return np.array([(i << 64) // segments for i in range(segments)], "u8")
+
+
+def _contents(hashes: np.ndarray, segments: int, place: int) -> np.ndarray:
+    """A hash of each segment that holds any of the sorted ``hashes``."""
+    cuts = np.append(np.searchsorted(hashes, _edges(segments)), len(hashes))
     sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(mixed(hashes))])[cuts]
-    places = np.arange(place + 1, place + 1 + used, dtype="u8")
-    return mixed(np.diff(sums) + mixed(places)), np.diff(cuts) > 0
+    places = np.arange(place + 1, place + 1 + segments, dtype="u8")
+    return mixed(np.diff(sums) + mixed(places))[np.diff(cuts) > 0]
 
 
 class SignatureTree:
@@ -166,7 +168,7 @@ def _text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
 
-def _sets(texts: DataFrame, n: int, percent: int, paired: bool = False) -> DataFrame:
+def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Each document's ``id, n_shingles, node`` (a hash of its set) and segment ``keys``."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(n)
@@ -177,7 +179,7 @@ def _sets(texts: DataFrame, n: int, percent: int, paired: bool = False) -> DataF
                 sizes.append(len(s))
                 nodes.append(int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(),
                                             "little", signed=True))
-                keys.append(segment_keys(s, percent, paired).view("i8"))
+                keys.append(segment_keys(s, percent).view("i8"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "keys"])
@@ -186,6 +188,20 @@ def _sets(texts: DataFrame, n: int, percent: int, paired: bool = False) -> DataF
     return texts.mapInArrow(describe, f"id {kind}, n_shingles long, node long, keys array<long>")
 
 
+def _paired(nodes: DataFrame) -> DataFrame:
+    """``node, keys`` with keys for pairs of segments, made from those of single ones."""
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Few sets at a time: each gets a dozen times its keys.
+            for low in range(0, batch.num_rows, 1000):
+                some = batch.slice(low, 1000)
+                keys = [paired_keys(k.values.to_numpy().view("u8")).view("i8") for k in some.column("keys")]
+                yield pa.RecordBatch.from_arrays([some.column("node"), pa.array(keys, pa.list_(pa.int64()))],
+                                                 ["node", "keys"])
+
+    return nodes.mapInArrow(pair, "node long, keys array<long>")
+
+
 def _links(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``node, to`` between the labels of similar members of each task's blocks.
 
@@ -256,9 +272,18 @@ def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_c
             .join(first, "_name", "left_semi").select(docs.columns))
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """``node, component``: the nodes that share a key with another one, joined into blocks."""
-    nodes = sets.where(F.size("keys") > 0).groupBy("node").agg(F.first("keys").alias("keys"))
+def _nodes(sets: DataFrame) -> DataFrame:
+    """One row of each node of ``sets``: ``node, keys``.  Only rows of nodes with copies are shuffled."""
+    rows = sets.select("node", "keys")
+    copied = sets.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
+    if copied.count() <= BROADCAST_ROWS:
+        copied = F.broadcast(copied)
+    return rows.join(copied, "node", "left_anti").unionByName(
+        rows.join(copied, "node", "left_semi").dropDuplicates(["node"]))
+
+
+def _blocks(nodes: DataFrame) -> DataFrame:
+    """``node, component``: the ``nodes`` that share a key with another one, joined into blocks."""
     keys = nodes.select("node", F.explode("keys").alias("key"))
     first = F.min("node").over(Window.partitionBy("key").orderBy("node"))
     return components(keys.select("node", first.alias("to")).where("node != to"))
@@ -270,14 +295,14 @@ def _sizes(blocks: DataFrame) -> DataFrame:
 
 def _similar(sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """``node, component`` for the nodes that are linked with another one."""
-    blocks = _blocks(sets)
+    nodes = _nodes(sets)
+    blocks = _blocks(nodes)
     large = _sizes(blocks).where(F.col("size") > CHUNK)
     if not large.isEmpty():
-        chained = blocks.join(large, "component", "left_semi")
-        ids = sets.join(chained, "node", "left_semi").select(F.col("id").alias("of")).distinct()
-        again = _sets(texts.join(ids, F.col("id").eqNullSafe(F.col("of")), "left_semi"),
-                      n, percent, paired=True)
-        again = written(again.join(chained, "node", "left_semi"), "paired-sets")
+        chained = blocks.join(large, "component", "left_semi").select("node")
+        if chained.count() <= BROADCAST_ROWS:
+            chained = F.broadcast(chained)
+        again = written(_paired(nodes.join(chained, "node", "left_semi")), "paired-sets")
         blocks = blocks.join(large, "component", "left_anti").select("node", "component").unionByName(
             _blocks(again).select("node", "component"))
 
