@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from textkv.session import ship_package
 
 DOCS_PER_GROUP = 4000
 WORDS_KEPT = 500_000
+LATIN_END = 0x250
+MARKS = ".,;:!?$%&*#"
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -39,6 +42,8 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        self.letters = self._letters()
+        self.plain = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else r"(?!)")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # The vocabulary is lower-case; only ASCII is lower-cased alike everywhere.  Special
@@ -50,15 +55,46 @@ class WordEncoder:
         self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _letters(self) -> dict[int, str]:
+        """Latin letters and what the tokenizer's model sees of each, wherever it stands in a word.
+
+        Words of such letters need not be normalized and split one by one, which
+        takes far longer than the model itself.
+        """
+        rules, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+
+        def seen(text: str) -> list[str]:
+            text = rules.normalize_str(text) if rules else text
+            return [part for part, _ in split.pre_tokenize_str(text)] if split else [text]
+
+        found = {i: seen(chr(i)) for i in range(LATIN_END) if chr(i).isalpha()}
+        found = {i: parts[0] for i, parts in found.items() if len(parts) == 1}
+        word = "".join(map(chr, found))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if seen(2 * word) != [2 * "".join(found.values())] or any(token.content.isalpha() for token in added):
+            return {}
+        return found
+
+    def _ids(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each of ``words`` with its token ids."""
+        others = []
+        for word in words:
+            if self.plain.fullmatch(word):
+                seen = word if word.isascii() and word.islower() else word.translate(self.letters)
+                yield word, [token.id for token in self.tokenizer.model.tokenize(seen)]
+            else:
+                others.append(word)
+        for word, got in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
+            yield word, got.ids
+
     def _learn(self, new: set[str]) -> None:
-        # A single full stop or comma after a letter is a token of its own, so such
-        # words need no encoding of theirs.
-        stems = {w: w[:-1] for w in new if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()}
-        whole = list(((new - stems.keys()) | set(stems.values()) | {".", ","}) - self.known.keys())
-        for word, got in zip(whole, self.tokenizer.encode_batch(whole, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, "<u4").tobytes()
+        # Marks after a letter are tokens of their own, so such words need no encoding of theirs.
+        stems = {w: stem for w in new if (stem := w.rstrip(MARKS)) != w and stem[-1:].isalpha()}
+        marks = {w[len(stem):] for w, stem in stems.items()}
+        for word, ids in self._ids(list(((new - stems.keys()) | set(stems.values()) | marks) - self.known.keys())):
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         for word, stem in stems.items():
-            self.known[word] = self.known[stem] + self.known[word[-1]]
+            self.known[word] = self.known[stem] + self.known[word[len(stem):]]
 
 
 @lru_cache(maxsize=1)
