@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textkv.llm.tables import joined_by_share, written
+from textkv.llm.tables import joined_by_share, stored_alone, written
 
 NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 FIELD = "\u0000"
@@ -87,22 +87,10 @@ def _with_one_field(rows: DataFrame, templates: DataFrame, depth: int, enough: C
     return written(rows.join(best, "template").select("shared", "id", "version", "at"), "alike-lines")
 
 
-def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         depth: int = 3, min_docs: int = 3, min_tokens: int = 4,
-                         long_line: int = 50, min_docs_short: int = 10) -> DataFrame:
-    """``docs`` with recurring lines taken out of the text, plus ``n_lines, n_dropped``.
-
-    A template recurs if it stands in ``min_docs`` documents (two at least), or in two if it
-    has ``long_line`` tokens.  If a word varies, twice as many documents are needed beyond
-    the first, and four times as many if numbers vary as well.  Lines of fewer than
-    ``min_tokens`` tokens often recur by chance and must stand in ``min_docs_short``; those
-    without letters are layout or figures and stay.  Where a line has few spaces, its bytes
-    tell how many tokens it counts for.  Documents of equal text count as one here, so that
-    whole copies keep their text; edited copies count each.  The first line of a template,
-    by id (nulls first) and position, stays.  Null and empty texts come back as they are.
-    Rows equal in id and text are one document and are treated alike.  Columns named
-    ``n_lines`` or ``n_dropped`` are replaced.
-    """
+@stored_alone("lost-lines")
+def _lost_lines(docs: DataFrame, id_col: str, text_col: str, depth: int, min_docs: int, min_tokens: int,
+                long_line: int, min_docs_short: int) -> DataFrame:
+    """``id, version, lost``: the positions of each text's lines that recur, sorted."""
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
                        F.posexplode(F.split(text_col, "\n", -1)).alias("at", "line"))
     clean = F.trim(F.regexp_replace("line", r"\s+", " "))
@@ -131,11 +119,30 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     alike = _with_one_field(rows, several.join(recurring, "template", "left_anti"), depth, enough)
     first = alike.groupBy("shared").agg(F.min(here).alias("first"))
 
-    lost = (joined_by_share(rows.select("template", "id", "version", "at"), recurring, "template", "n", total, COMMON_LINES)
+    return (joined_by_share(rows.select("template", "id", "version", "at"), recurring, "template", "n", total, COMMON_LINES)
             .select("id", "version", "at", "first")
             .unionByName(alike.join(first, "shared").select("id", "version", "at", "first"))
             .where(~here.eqNullSafe(F.col("first")))
             .groupBy("id", "version").agg(F.array_sort(F.collect_set("at")).alias("lost")))
+
+
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         depth: int = 3, min_docs: int = 3, min_tokens: int = 4,
+                         long_line: int = 50, min_docs_short: int = 10) -> DataFrame:
+    """``docs`` with recurring lines taken out of the text, plus ``n_lines, n_dropped``.
+
+    A template recurs if it stands in ``min_docs`` documents (two at least), or in two if it
+    has ``long_line`` tokens.  If a word varies, twice as many documents are needed beyond
+    the first, and four times as many if numbers vary as well.  Lines of fewer than
+    ``min_tokens`` tokens often recur by chance and must stand in ``min_docs_short``; those
+    without letters are layout or figures and stay.  Where a line has few spaces, its bytes
+    tell how many tokens it counts for.  Documents of equal text count as one here, so that
+    whole copies keep their text; edited copies count each.  The first line of a template,
+    by id (nulls first) and position, stays.  Null and empty texts come back as they are.
+    Rows equal in id and text are one document and are treated alike.  Columns named
+    ``n_lines`` or ``n_dropped`` are replaced.
+    """
+    lost = _lost_lines(docs, id_col, text_col, depth, min_docs, min_tokens, long_line, min_docs_short)
     joined = docs.join(lost, docs[id_col].eqNullSafe(lost["id"])
                        & (F.xxhash64(docs[text_col]) == lost["version"]), "left")
     lines = F.split(docs[text_col], "\n", -1)
