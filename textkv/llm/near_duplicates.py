@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from textkv.llm.components import components
 from textkv.llm.shingles import Shingler, mixed
-from textkv.llm.tables import written
+from textkv.llm.tables import stored_alone, written
 from textkv.session import ship_package
 
 CHUNK = 1024
@@ -72,9 +72,19 @@ def segment_keys(shingles: np.ndarray, percent: int, paired: bool = False) -> np
     return paired_keys(found) if paired else found
 
 
-def paired_keys(keys: np.ndarray) -> np.ndarray:
-    """A hash for every two of a set's segment ``keys`` that are close to each other."""
-    return np.concatenate([mixed(keys + mixed(np.roll(keys, -apart))) for apart in range(1, PAIR_REACH + 1)])
+def paired_keys(keys: np.ndarray, shared: np.ndarray | None = None) -> np.ndarray:
+    """A hash for every two of a set's segment ``keys`` that are close to each other.
+
+    Given the keys that are ``shared`` with other sets, only those are paired: no other
+    set has a pair with one of the rest.
+    """
+    at = np.arange(len(keys)) if shared is None else np.flatnonzero(np.isin(keys, shared))
+    pairs = [keys[:0]]
+    for apart in range(1, min(PAIR_REACH, len(at)) + 1):
+        to = np.roll(at, -apart)
+        close = (to - at - 1) % len(keys) < PAIR_REACH
+        pairs.append(mixed(keys[at[close]] + mixed(keys[to[close]])))
+    return np.concatenate(pairs)
 
 
 def _classes(size: int, t: float) -> tuple[int, ...]:
@@ -189,13 +199,14 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _paired(nodes: DataFrame) -> DataFrame:
-    """``node, keys`` with keys for pairs of segments, made from those of single ones."""
+    """``node, keys`` with keys for pairs of segments, made from the ``shared`` ones of single segments."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Few sets at a time: each gets a dozen times its keys.
+            # Few sets at a time: each gets up to a dozen times its keys.
             for low in range(0, batch.num_rows, 1000):
                 some = batch.slice(low, 1000)
-                keys = [paired_keys(k.values.to_numpy().view("u8")).view("i8") for k in some.column("keys")]
+                single, shared = ([k.values.to_numpy().view("u8") for k in some.column(c)] for c in ("keys", "shared"))
+                keys = [paired_keys(*k).view("i8") for k in zip(single, shared)]
                 yield pa.RecordBatch.from_arrays([some.column("node"), pa.array(keys, pa.list_(pa.int64()))],
                                                  ["node", "keys"])
 
@@ -234,6 +245,7 @@ def _links(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
             .distinct())
 
 
+@stored_alone("near-duplicates")
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``id, n_shingles, component``: groups of documents linked by similarity.
@@ -282,11 +294,11 @@ def _nodes(sets: DataFrame) -> DataFrame:
         rows.join(copied, "node", "left_semi").dropDuplicates(["node"]))
 
 
-def _blocks(nodes: DataFrame) -> DataFrame:
-    """``node, component``: the ``nodes`` that share a key with another one, joined into blocks."""
+def _shared_keys(nodes: DataFrame) -> DataFrame:
+    """``node, key, to``: each key that a node shares with smaller ones, and the smallest of them."""
     keys = nodes.select("node", F.explode("keys").alias("key"))
     first = F.min("node").over(Window.partitionBy("key").orderBy("node"))
-    return components(keys.select("node", first.alias("to")).where("node != to"))
+    return written(keys.withColumn("to", first).where("node != to"), "shared-keys")
 
 
 def _sizes(blocks: DataFrame) -> DataFrame:
@@ -296,15 +308,20 @@ def _sizes(blocks: DataFrame) -> DataFrame:
 def _similar(sets: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """``node, component`` for the nodes that are linked with another one."""
     nodes = _nodes(sets)
-    blocks = _blocks(nodes)
+    keys = _shared_keys(nodes)
+    # Nodes that share a key are joined into blocks.
+    blocks = components(keys.select("node", "to"))
     large = _sizes(blocks).where(F.col("size") > CHUNK)
     if not large.isEmpty():
         chained = blocks.join(large, "component", "left_semi").select("node")
         if chained.count() <= BROADCAST_ROWS:
             chained = F.broadcast(chained)
-        again = written(_paired(nodes.join(chained, "node", "left_semi")), "paired-sets")
+        # Most keys are a node's own.  Pairs of the others are few enough to be shuffled.
+        held = keys.select("node", "key").unionByName(keys.select(F.col("to").alias("node"), "key"))
+        held = held.join(chained, "node", "left_semi").groupBy("node").agg(F.collect_set("key").alias("shared"))
+        pairs = _shared_keys(_paired(nodes.join(chained, "node", "left_semi").join(held, "node")))
         blocks = blocks.join(large, "component", "left_anti").select("node", "component").unionByName(
-            _blocks(again).select("node", "component"))
+            components(pairs.select("node", "to")).select("node", "component"))
 
     sizes = _sizes(blocks)
     chunks = F.ceil(F.col("size") / CHUNK).cast("int")
