@@ -6,9 +6,10 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from textkv.functions.text import is_blank, words
-from textkv.operators.lines import blank_metric, count_words
+from textkv.operators.lines import blank_metric, count_words, distinct_lines
 from textkv.plans.jobs import literal_word_count
 from textkv.sources.text import literal_lines
 
@@ -97,3 +98,19 @@ def test_count_words_by_file_keeps_key(spark):
     df = spark.createDataFrame([(1, "a b a"), (2, "a")], "file_id long, line string")
     got = sorted(tuple(r) for r in count_words(df, by=["file_id"]).collect())
     assert got == [(1, "a", 2), (1, "b", 1), (2, "a", 1)]
+
+
+def test_large_tables_are_deduplicated_in_more_partitions(spark, scratch):
+    # Digests stand in for text, since they hardly compress.
+    rows = spark.range(300_000).select(F.lit(1).cast("long").alias("file_id"), F.col("id").alias("line_no"),
+                                       F.sha2(F.col("id").cast("string"), 512).alias("line"))
+    path = f"{scratch}/all lines"
+    rows.union(rows.where("line_no < 1000")).write.parquet(path)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = distinct_lines(spark.read.parquet(path)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(found) > 1
+    assert sum(r["count"] for r in found) == 300_000

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from textkv.functions.text import is_blank, words
+from textkv.sources.tables import stored_bytes
 
 LINE_KEY = ["file_id", "line_no"]
+# Stored bytes of the lines that one task de-duplicates; in memory they take several times as much.
+TASK_BYTES = 16 << 20
 
 
 def distinct_lines(lines: DataFrame, key: list[str] | None = None,
@@ -22,10 +27,17 @@ def distinct_lines(lines: DataFrame, key: list[str] | None = None,
     numbers instead of whole lines, and no map-side table of full lines, since
     copies are too rare for a partial step to shrink the shuffle.  Only the
     key and ``keep`` columns are carried, so the scan reads just those.
+
+    A task holds all lines of its partition in memory, so large tables get more
+    partitions than the session sets.
     """
     key = key or LINE_KEY
     keep = [c for c in (keep if keep is not None else ["line"]) if c not in key]
-    return lines.select(*key, *keep).repartition(*key).distinct()
+    rows = lines.select(*key, *keep)
+    parts = math.ceil(stored_bytes(lines) / TASK_BYTES)
+    if parts > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(parts, *key).distinct()
+    return rows.repartition(*key).distinct()
 
 
 def earliest_delivery(lines: DataFrame, key: list[str] | None = None) -> DataFrame:
